@@ -67,9 +67,18 @@ def ordered_pair_counts(enriched: DataFrame) -> DataFrame:
 
 
 def brand_pairs(enriched: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` ordered brand pairs; support divides by the number of branded lines."""
-    lines = _branded(enriched).select(F.count(F.lit(1))).scalar()
-    counts = ordered_pair_counts(enriched).withColumn("support", F.col("pair_count") / lines)
+    """Top ``k`` ordered brand pairs; support divides by the number of branded lines.
+
+    The line total comes from the per-brand line counts (one row per brand), windowed and joined
+    to the pair counts by ``brand1``, so the enriched lines are not scanned a second time.
+    """
+    per_brand = _branded(enriched).groupBy("brand").agg(F.count(F.lit(1)).alias("brand_lines"))
+    totals = per_brand.select(
+        F.col("brand").alias("brand1"), F.sum("brand_lines").over(Window.partitionBy()).alias("all_lines")
+    )
+    counts = ordered_pair_counts(enriched).join(totals, "brand1").select(
+        "brand1", "brand2", "pair_count", (F.col("pair_count") / F.col("all_lines")).alias("support")
+    )
     return top_k(counts, k, F.col("pair_count").desc(), F.col("brand1").asc(), F.col("brand2").asc())
 
 

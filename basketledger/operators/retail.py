@@ -136,9 +136,8 @@ def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
     values are first reduced to one row per distinct value; the bounds enter as scalar subqueries.
     """
     v = values.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    bounds = v.agg(F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = v.agg(F.struct(F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / bins
     x = F.col(col).cast("double")
     guess = F.when(width > 0, F.floor((x - lo) / width) + 1).otherwise(F.lit(1))

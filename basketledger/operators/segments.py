@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketledger.functions.stats import pooled, test_columns, welch
@@ -229,11 +229,15 @@ def segment_top_brands(enriched: DataFrame, k: int = 10) -> DataFrame:
 
 
 def brand_shares(enriched: DataFrame) -> DataFrame:
-    """Each brand's share of all lines and of the target segment's lines."""
+    """Each brand's share of all lines and of the target segment's lines.
+
+    The totals are windowed over the per-brand table (one row per brand), so the lines are
+    scanned and aggregated once.
+    """
     per_brand = brand_lines(enriched)
-    totals = per_brand.agg(F.sum("lines").alias("all"), F.sum("target_lines").alias("target"))
-    all_lines = totals.select("all").scalar()
-    target_lines = totals.select("target").scalar()
+    everything = Window.partitionBy()
+    all_lines = F.sum("lines").over(everything)
+    target_lines = F.sum("target_lines").over(everything)
     return per_brand.select(
         "brand",
         "lines",

@@ -16,7 +16,7 @@ from basketledger.operators.profiling import null_counts
 from basketledger.session import run_dir
 from basketledger.sources.schemas import CREDIT_CONTRACTS, CREDIT_PAYMENTS
 from basketledger.sources.tables import land, read_table
-from basketledger.sources.workbook import read_workbooks
+from basketledger.sources.workbook import split_typed, typed_workbook_rows
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,8 +176,10 @@ def debt_report_from_workbooks(
     with the declared schemas, land the typed rows and the cell quarantines, conform contracts
     and land the debt-ageing report."""
     out_dir = out_dir or run_dir(spark, "debt_report_from_workbooks")
-    c_rows, c_bad = read_workbooks(spark, contracts_dir, CREDIT_CONTRACTS)
-    p_rows, p_bad = read_workbooks(spark, payments_dir, CREDIT_PAYMENTS)
+    c_typed = land(typed_workbook_rows(spark, contracts_dir, CREDIT_CONTRACTS), f"{out_dir}/contract_cells")
+    p_typed = land(typed_workbook_rows(spark, payments_dir, CREDIT_PAYMENTS), f"{out_dir}/payment_cells")
+    c_rows, c_bad = split_typed(c_typed, CREDIT_CONTRACTS)
+    p_rows, p_bad = split_typed(p_typed, CREDIT_PAYMENTS)
     raw = land(c_rows, f"{out_dir}/credit_contracts")
     payments = land(p_rows, f"{out_dir}/credit_payments")
     land(c_bad, f"{out_dir}/credit_contracts_bad_cells")

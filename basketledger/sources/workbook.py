@@ -139,16 +139,12 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
     return raw.try_cast(dtype)
 
 
-def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantined cells from every workbook in ``folder``.
-
-    Returns ``(rows, quarantine)``: ``rows`` has the declared ``schema`` and holds the data rows
-    whose every filled cell fits its type (empty cells become NULL); ``quarantine`` lists each
-    failing cell with its file, row, column and text.
-    """
+def typed_workbook_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Every data row of every workbook in ``folder`` with the declared columns typed, its source
+    file and row, and ``bad``: the cells (column and text) that did not fit their type."""
     names = [f.name for f in schema.fields]
     raw = raw_workbook_cells(spark, folder, names)
-    typed = raw.select(
+    return raw.select(
         "source_file",
         "source_row",
         *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
@@ -162,8 +158,23 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> tu
             )
         ).alias("bad"),
     )
+
+
+def split_typed(typed: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Rows whose every filled cell fits (with the declared schema) and the failing cells."""
     rows = typed.filter(F.size("bad") == 0).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     quarantine = typed.filter(F.size("bad") > 0).select(
         "source_file", "source_row", F.explode("bad").alias("b")
     ).select("source_file", "source_row", "b.column_name", "b.cell")
     return rows, quarantine
+
+
+def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and quarantined cells from every workbook in ``folder``.
+
+    Returns ``(rows, quarantine)``: ``rows`` has the declared ``schema`` and holds the data rows
+    whose every filled cell fits its type (empty cells become NULL); ``quarantine`` lists each
+    failing cell with its file, row, column and text. Land :func:`typed_workbook_rows` first when
+    both are needed, so each workbook is decoded once.
+    """
+    return split_typed(typed_workbook_rows(spark, folder, schema), schema)
