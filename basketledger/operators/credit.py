@@ -71,24 +71,33 @@ def contract_variants(raw: DataFrame) -> DataFrame:
     return rows.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy(*CONTRACT_KEY)))
 
 
-def conform_contracts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw contract rows into accepted contracts and a quarantine.
-
-    Exact repeats collapse to one row. A key with two or more distinct rows is rejected whole, and
-    so is a row lacking a required column. The quarantine holds each rejected distinct row with its
-    ``copies`` and a ``reason``, so every input row is accounted for.
-    """
+def classify_contracts(raw: DataFrame) -> DataFrame:
+    """Distinct contract rows with ``copies`` and a rejection ``reason`` (NULL when accepted)."""
     rows = contract_variants(raw)
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in CONTRACT_REQUIRED])
     reason = F.when(missing, F.lit("missing required value")).when(
         F.col("variants") > 1, F.lit("conflicting values for key")
     )
-    rows = rows.withColumn("reason", reason)
+    return rows.withColumn("reason", reason).drop("variants")
+
+
+def split_classified(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted contracts and the quarantine from :func:`classify_contracts` rows."""
     accepted = rows.filter(F.col("reason").isNull()).select(*CONTRACT_COLUMNS)
     quarantine = rows.filter(F.col("reason").isNotNull()).select(*CONTRACT_COLUMNS, "copies", "reason")
     return accepted, quarantine
 
 
+def conform_contracts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw contract rows into accepted contracts and a quarantine.
+
+    Exact repeats collapse to one row. A key with two or more distinct rows is rejected whole, and
+    so is a row lacking a required column. The quarantine holds each rejected distinct row with its
+    ``copies`` and a ``reason``, so every input row is accounted for.
+    """
+    return split_classified(classify_contracts(raw))
+
+
 def accepted_contracts(raw: DataFrame) -> DataFrame:
     return conform_contracts(raw)[0]
 
@@ -474,6 +483,10 @@ def contract_exposure(
     contracts: DataFrame, payments: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """Every contract labelled by term status and debt presence, with due, paid and future."""
+    return _exposure_rows(contracts, payments, start, as_of).drop("merchant_id")
+
+
+def _exposure_rows(contracts: DataFrame, payments: DataFrame, start, as_of) -> DataFrame:
     delinquency = contract_delinquency(contracts, payments, start, as_of).drop("code")
     e = elapsed_months(as_of)
     n = F.col("qu_inst")
@@ -482,6 +495,7 @@ def contract_exposure(
     rows = by_contract(contracts).join(delinquency, CONTRACT_KEY, "left")
     return rows.select(
         contract_code().alias("code"),
+        "merchant_id",
         F.when(e >= n, "Finished").otherwise("Unfinished").alias("period"),
         F.when(F.col("total_paid") < total, "Debt Remaining").otherwise("No Debt Remaining").alias("debt_status"),
         total.alias("total"),
@@ -500,7 +514,7 @@ def _bucket(missed: Column, name: str) -> Column:
     return missed >= 4 if name == "4plus" else missed == int(name)
 
 
-def ageing_report(exposure: DataFrame) -> DataFrame:
+def ageing_report(exposure: DataFrame, keys: tuple[str, ...] = ("period", "debt_status")) -> DataFrame:
     """Group exposure rows by ``(period, debt_status)`` into totals plus counts and debts by
     missed months (0, 1, 2, 3 and 4 or more). A contract without missed-month figures falls in no
     bucket. One aggregation with conditional sums; at most four output rows."""
@@ -518,7 +532,7 @@ def ageing_report(exposure: DataFrame) -> DataFrame:
         F.sum(F.when(_bucket(missed, b), F.col("debt")).otherwise(F.lit(0))).cast("bigint").alias(f"debt_{b}")
         for b in BUCKETS
     ]
-    return exposure.groupBy("period", "debt_status").agg(*aggs).orderBy("period", "debt_status")
+    return exposure.groupBy(*keys).agg(*aggs).orderBy(*keys)
 
 
 def debt_report(
@@ -528,6 +542,24 @@ def debt_report(
     return ageing_report(contract_exposure(contracts, payments, start, as_of))
 
 
+def merchant_debt_report(
+    contracts: DataFrame, payments: DataFrame, merchants: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """The debt-ageing report split by merchant, with the merchant's name.
+
+    Merchants are few and very unequal in size; the grouping pre-aggregates per task before the
+    shuffle, so the largest merchant does not concentrate rows in one task.
+    """
+    report = ageing_report(
+        _exposure_rows(contracts, payments, start, as_of), ("merchant_id", "period", "debt_status")
+    )
+    return (
+        report.join(merchants, "merchant_id", "left")
+        .select("merchant_id", "merchant_name", *[c for c in report.columns if c != "merchant_id"])
+        .orderBy("merchant_id", "period", "debt_status")
+    )
+
+
 def contract_exposure_corrected(
     contracts: DataFrame, payments: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF
 ) -> DataFrame:

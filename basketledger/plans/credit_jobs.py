@@ -34,7 +34,8 @@ def _payments(spark: SparkSession, folder: str) -> DataFrame:
 def land_conformed(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write accepted contracts and the quarantine below ``out_dir`` (overwriting a previous run
     there) and return both as read back."""
-    accepted, quarantine = credit.conform_contracts(raw)
+    classified = land(credit.classify_contracts(raw), f"{out_dir}/contract_rows")
+    accepted, quarantine = credit.split_classified(classified)
     return land(accepted, f"{out_dir}/contracts"), land(quarantine, f"{out_dir}/contract_quarantine")
 
 
@@ -110,6 +111,12 @@ def debt_report(
     return land(report, f"{out_dir}/debt_report").orderBy("period", "debt_status")
 
 
+def merchant_debt_report(spark: SparkSession, folder: str, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return credit.merchant_debt_report(
+        _contracts(spark, folder), _payments(spark, folder), read_table(spark, folder, "merchants"), start, as_of
+    )
+
+
 def debt_report_corrected(spark: SparkSession, folder: str, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     return credit.debt_report_corrected(_contracts(spark, folder), _payments(spark, folder), start, as_of)
 
