@@ -69,7 +69,7 @@ def test_brand_affinity(enriched):
 
 def test_basket_breadth_and_pairs(enriched):
     assert {r.brands: r.baskets for r in baskets.basket_breadth(enriched).collect()} == {1: 3, 2: 2}
-    pairs = {(r.brand1, r.brand2): (r.pair_count, r.support) for r in baskets.ordered_pair_counts(enriched).collect()}
+    pairs = {(r.brand1, r.brand2): r.pair_count for r in baskets.ordered_pair_counts(enriched).collect()}
     assert pairs.keys() == {("Kettle", "Doritos"), ("Doritos", "Kettle"), ("RRD", "RRD")}
     top = baskets.brand_pairs(enriched).collect()
     assert all(r.pair_count == 1 and math.isclose(r.support, 0.125) for r in top)
