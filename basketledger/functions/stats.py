@@ -45,7 +45,7 @@ def pooled(n1: Column, m1: Column, v1: Column, n2: Column, m2: Column, v2: Colum
     return {"t": F.when(ok, (m1 - m2) / se), "dof": F.when(ok, dof.cast("double"))}
 
 
-def test_columns(test: dict, alpha: float = 0.05) -> list[Column]:
+def verdict_columns(test: dict, alpha: float = 0.05) -> list[Column]:
     """``t``, ``dof``, ``p_value`` and ``significant`` columns for a test from :func:`welch` or
     :func:`pooled`."""
     p = t_two_sided_p(test["t"], test["dof"])

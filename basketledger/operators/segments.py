@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketledger.functions.stats import pooled, test_columns, welch
+from basketledger.functions.stats import pooled, verdict_columns, welch
 from basketledger.operators.retail import top_k
 
 SEGMENT = ["lifestage", "tier"]
@@ -104,7 +104,7 @@ def _test_row(label: str, kind: str, a: str, b: str, overlap: Column | None) ->
         F.col(f"{b}_n").alias("n_b"),
         F.col(f"{a}_m").alias("mean_a"),
         F.col(f"{b}_m").alias("mean_b"),
-        *test_columns(stat),
+        *verdict_columns(stat),
         (overlap if overlap is not None else F.lit(0).cast("bigint")).alias("n_overlap"),
     ]
 
@@ -158,7 +158,7 @@ def pack_size_comparison(enriched: DataFrame, alpha: float = 0.05) -> DataFrame:
         F.col("r_n").alias("n_rest"),
         F.col("t_m").alias("mean_target"),
         F.col("r_m").alias("mean_rest"),
-        *test_columns(stat, alpha),
+        *verdict_columns(stat, alpha),
     )
 
 

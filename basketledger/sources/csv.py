@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # RFC 4180 quoting: a quote inside a value is doubled. Leading and trailing spaces are data.
@@ -29,10 +30,23 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.csv(path)
 
 
+# Stands for a quoted empty field while reading, so that it is not taken for NULL (an unquoted
+# empty field); a private-use character that product text does not carry.
+_EMPTY_MARK = "\ue000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV part files written by :func:`write_csv` with a declared schema."""
     reader = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST")
     for key, value in _CSV_OPTIONS.items():
         if key != "emptyValue":
             reader = reader.option(key, value)
-    return reader.option("emptyValue", "").csv(path)
+    df = reader.option("emptyValue", _EMPTY_MARK).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )

@@ -5,13 +5,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from basketledger.functions.stats import pooled, t_two_sided_p, test_columns, welch
+from basketledger.functions.stats import pooled, t_two_sided_p, welch
+from basketledger.functions.stats import verdict_columns as result_columns
 
 
 @pytest.fixture(scope="module")
 def moments(spark):
-    a = [1.0, 2, 3, 4, 5]
-    b = [2.0, 4, 6, 8, 10, 12]
+    a = [1.0, 2.0, 3.0, 4.0, 5.0]
+    b = [2.0, 4.0, 6.0, 8.0, 10.0, 12.0]
     df = spark.createDataFrame([("a", x) for x in a] + [("b", x) for x in b], "g string, x double")
     agg = []
     for g in ("a", "b"):
@@ -25,7 +26,7 @@ def _cols():
 
 
 def test_welch(moments):
-    r = moments.select(*test_columns(welch(*_cols()))).first()
+    r = moments.select(*result_columns(welch(*_cols()))).first()
     assert math.isclose(r.t, -2.376354, abs_tol=1e-6)
     assert math.isclose(r.dof, 6.972256, abs_tol=1e-6)
     assert math.isclose(r.p_value, 0.049284, abs_tol=1e-6)
@@ -33,7 +34,7 @@ def test_welch(moments):
 
 
 def test_pooled(moments):
-    r = moments.select(*test_columns(pooled(*_cols()))).first()
+    r = moments.select(*result_columns(pooled(*_cols()))).first()
     assert math.isclose(r.t, -2.215647, abs_tol=1e-6)
     assert r.dof == 9
     assert math.isclose(r.p_value, 0.053946, abs_tol=1e-6)
@@ -43,8 +44,8 @@ def test_pooled(moments):
 def test_swapping_groups_negates_t(moments):
     c = _cols()
     swapped = c[3:] + c[:3]
-    a = moments.select(*test_columns(pooled(*c))).first()
-    b = moments.select(*test_columns(pooled(*swapped))).first()
+    a = moments.select(*result_columns(pooled(*c))).first()
+    b = moments.select(*result_columns(pooled(*swapped))).first()
     assert math.isclose(a.t, -b.t) and math.isclose(a.p_value, b.p_value)
 
 
