@@ -11,9 +11,10 @@ Two families of results are offered:
 * the ``*_corrected`` variants repair those quirks: any positive term, every payment kept, only
   payments up to the reporting day, debt floored at zero.
 
-Every plan is keyed on the contract: payments are shuffled once on the contract key and each
-later join, window and aggregate reuses that partitioning. Month arithmetic uses month indexes
-(``12 * year + month``) so a schedule never has to be expanded just to count months.
+Payments are reduced before they meet the contracts: per-contract sums, or one row per contract
+and payment month, combined map-side, so even a contract carrying a large share of all payments
+reaches the join as a handful of rows. Month arithmetic uses month indexes (``12 * year + month``)
+so the portfolio reports never expand a schedule just to count months.
 """
 
 from __future__ import annotations
@@ -44,11 +45,6 @@ def _key_filter(df: DataFrame, contract: tuple[int, int] | None) -> DataFrame:
     return df.filter((F.col("merchant_id") == merchant_id) & (F.col("contract_number") == contract_number))
 
 
-def by_contract(df: DataFrame) -> DataFrame:
-    """Hash-partition on the contract key so later joins and groupings on it need no shuffle."""
-    return df.repartition(*CONTRACT_KEY)
-
-
 def elapsed_months(as_of) -> Column:
     """Months from the purchase month to the reporting month (``e``)."""
     return month_diff(F.col("date_purch"), as_date(as_of))
@@ -66,9 +62,14 @@ def contract_code() -> Column:
 
 def contract_variants(raw: DataFrame) -> DataFrame:
     """Distinct contract rows with ``copies`` (how many input rows equal them) and ``variants``
-    (how many distinct rows share their key). One shuffle on the key serves both counts."""
-    rows = by_contract(raw).groupBy(*CONTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return rows.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy(*CONTRACT_KEY)))
+    (how many distinct rows share their key).
+
+    Copies collapse in a map-side aggregation before any shuffle, so a row repeated millions of
+    times costs one row per task; the per-key variant count is then an aggregate joined back.
+    """
+    rows = raw.groupBy(*CONTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    variants = rows.groupBy(*CONTRACT_KEY).agg(F.count(F.lit(1)).alias("variants"))
+    return rows.join(variants, CONTRACT_KEY).select(*CONTRACT_COLUMNS, "copies", "variants")
 
 
 def classify_contracts(raw: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def conflicting_contracts(raw: DataFrame) -> DataFrame:
 
 def orphan_payments(payments: DataFrame, raw_contracts: DataFrame) -> DataFrame:
     """Payment rows whose contract key names no contract row; repeats stay repeated."""
-    keys = raw_contracts.select(*CONTRACT_KEY)
+    keys = raw_contracts.select(*CONTRACT_KEY).distinct()
     return payments.join(keys, CONTRACT_KEY, "left_anti").select(
         "merchant_id", "contract_number", "date_payment", "payment"
     )
@@ -455,19 +456,22 @@ def contract_delinquency(
         .filter(F.col("hi") >= F.col("lo"))
         .select(*CONTRACT_KEY, "qu_inst", "inst", "lo", "hi")
     )
-    pays = (
-        by_contract(payments.filter(F.col("date_payment").isNotNull()))
+    # Distinct (day, amount) payments, then one row per contract and month: both steps combine
+    # map-side, so a contract with a huge number of payments is reduced before it is shuffled.
+    months = (
+        payments.filter(F.col("date_payment").isNotNull())
         .select(*CONTRACT_KEY, "date_payment", "payment")
         .dropDuplicates()
-        .withColumn("pm", month_index(F.col("date_payment")))
+        .groupBy(*CONTRACT_KEY, month_index(F.col("date_payment")).alias("pm"))
+        .agg(F.sum("payment").alias("month_paid"))
     )
-    joined = by_contract(c).join(
-        pays,
-        [c[k] == pays[k] for k in CONTRACT_KEY] + [pays["pm"].between(c["lo"], c["hi"])],
+    joined = c.join(
+        months,
+        [c[k] == months[k] for k in CONTRACT_KEY] + [months["pm"].between(c["lo"], c["hi"])],
         "left",
     )
     agg = joined.groupBy(*[c[k] for k in CONTRACT_KEY], c["qu_inst"], c["inst"], c["lo"], c["hi"]).agg(
-        F.count_distinct(pays["pm"]).alias("months_paid"), F.sum(pays["payment"]).alias("total_paid")
+        F.count(months["pm"]).alias("months_paid"), F.sum(months["month_paid"]).alias("total_paid")
     )
     total_due = F.col("qu_inst").cast("bigint") * F.col("inst")
     return agg.select(
@@ -492,7 +496,7 @@ def _exposure_rows(contracts: DataFrame, payments: DataFrame, start, as_of) -> D
     n = F.col("qu_inst")
     inst = F.col("inst").cast("bigint")
     total = inst * n
-    rows = by_contract(contracts).join(delinquency, CONTRACT_KEY, "left")
+    rows = contracts.join(delinquency, CONTRACT_KEY, "left")
     return rows.select(
         contract_code().alias("code"),
         "merchant_id",
@@ -569,13 +573,13 @@ def contract_exposure_corrected(
     c = _valid_for_corrected(contracts).select(
         *CONTRACT_KEY, "qu_inst", "inst", "date_purch", lo.alias("lo"), hi.alias("hi")
     )
+    # One row per contract and payment month, combined map-side before the shuffle.
     months = (
-        by_contract(payments.filter(F.col("date_payment").isNotNull()))
-        .withColumn("pm", month_index(F.col("date_payment")))
-        .groupBy(*CONTRACT_KEY, "pm")
+        payments.filter(F.col("date_payment").isNotNull())
+        .groupBy(*CONTRACT_KEY, month_index(F.col("date_payment")).alias("pm"))
         .agg(F.sum(F.when(F.col("date_payment") <= as_date(as_of), F.col("payment"))).alias("month_paid"))
     )
-    joined = by_contract(c).join(months, CONTRACT_KEY, "left")
+    joined = c.join(months, CONTRACT_KEY, "left")
     per_contract = joined.groupBy(*CONTRACT_KEY, "qu_inst", "inst", "date_purch", "lo", "hi").agg(
         F.coalesce(F.sum("month_paid"), F.lit(0)).cast("bigint").alias("paid"),
         F.count_if(F.col("pm").between(F.col("lo"), F.col("hi"))).alias("months_paid"),

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketledger.functions.dates import serial_to_date
+from basketledger.operators.joins import salted_lookup
 from basketledger.sources.schemas import BASKET_LINES, CREDIT_PAYMENTS, CONTRACT_KEY
 
 
@@ -129,21 +130,48 @@ SEGMENT_SALES = T.StructType(
 )
 
 
+def _segment_sales_writer(segments: DataFrame, table: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        matched = salted_lookup(batch.select("card", "line_seq", "tot_sales"), segments, "card", F.col("line_seq"))
+        partial = (
+            matched.filter(F.col("lifestage").isNotNull() & F.col("tier").isNotNull())
+            .groupBy("lifestage", "tier")
+            .agg(F.sum("tot_sales").alias("sales"), F.count(F.lit(1)).alias("lines"))
+        )
+        partial.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return write
+
+
 def segment_sales_stream(
     spark: SparkSession, source: str, segments: DataFrame, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Sales and lines per segment while till lines stream in, matched to a fixed segment table."""
+    """Sales and lines per segment while till lines stream in, matched to a fixed segment table.
+
+    Each micro-batch is matched to the segments with :func:`salted_lookup` (the house card is
+    spread over many tasks) and lands its per-segment partial sums under its batch id; a replayed
+    batch overwrites its own folder. Current totals are the sums over all batches, so arrival
+    order and batch sizes do not matter and no aggregation state is kept.
+    """
     lines = _source(spark, source, BASKET_LINES, files_per_batch)
     seg = segments.select("card", "lifestage", "tier").filter(
         F.col("lifestage").isNotNull() & F.col("tier").isNotNull()
     )
-    sales = (
-        lines.join(seg, "card")
+    table = f"{out_dir}/segment_sales"
+    (
+        lines.writeStream.foreachBatch(_segment_sales_writer(seg, table))
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/segment_sales")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    partial_schema = T.StructType(SEGMENT_SALES.fields + [T.StructField("batch", T.LongType())])
+    return (
+        spark.read.schema(partial_schema)
+        .parquet(table)
         .groupBy("lifestage", "tier")
         .agg(
-            F.coalesce(F.sum("tot_sales"), F.lit(0)).cast("decimal(22,2)").alias("sales"),
-            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(22,2)").alias("sales"),
+            F.sum("lines").cast("bigint").alias("lines"),
         )
     )
-    start_changelog(sales, f"{out_dir}/segment_sales", f"{out_dir}/_checkpoints/segment_sales").awaitTermination()
-    return read_latest(spark, f"{out_dir}/segment_sales", ["lifestage", "tier"], SEGMENT_SALES)

@@ -40,3 +40,22 @@ def test_daily_lines_stream_counts_late_lines(spark, data_dir, scratch):
         .select(F.date_add(F.lit("1899-12-30").cast("date"), F.col("date_serial")).alias("sale_date"), "lines", "baskets")
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_segment_sales_stream_batches_and_restart(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    lines = read_table(spark, folder, "basket_lines")
+    segs = read_table(spark, folder, "loyalty_segments")
+    src = os.path.join(scratch, "src")
+    _split(lines, src, 5)
+    out = os.path.join(scratch, "out")
+    first = streaming.segment_sales_stream(spark, src, segs, out, files_per_batch=2)
+    again = streaming.segment_sales_stream(spark, src, segs, out, files_per_batch=2)
+    seg = segs.filter(F.col("lifestage").isNotNull() & F.col("tier").isNotNull())
+    want = (
+        lines.join(seg, "card").groupBy("lifestage", "tier")
+        .agg(F.coalesce(F.sum("tot_sales"), F.lit(0)).cast("decimal(22,2)").alias("sales"),
+             F.count(F.lit(1)).alias("lines"))
+    )
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
