@@ -65,11 +65,11 @@ def contract_variants(raw: DataFrame) -> DataFrame:
     (how many distinct rows share their key).
 
     Copies collapse in a map-side aggregation before any shuffle, so a row repeated millions of
-    times costs one row per task; the per-key variant count is then an aggregate joined back.
+    times costs one row per task; the per-key variant count is then a window over the (already
+    distinct) rows of a key, which reads the table once instead of joining it with itself.
     """
     rows = raw.groupBy(*CONTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    variants = rows.groupBy(*CONTRACT_KEY).agg(F.count(F.lit(1)).alias("variants"))
-    return rows.join(variants, CONTRACT_KEY).select(*CONTRACT_COLUMNS, "copies", "variants")
+    return rows.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy(*CONTRACT_KEY)))
 
 
 def classify_contracts(raw: DataFrame) -> DataFrame:
