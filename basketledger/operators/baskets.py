@@ -13,9 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketledger.functions.text import itemset_label
+from basketledger.operators.joins import hot_keys
 from basketledger.operators.retail import top_k
 
 
+# A basket with at least this share of all branded lines is split into line ranges for pair
+# counting; at most 1 / share baskets qualify, which bounds the broadcast list of their ids.
+HOT_BASKET_SHARE = 1e-5
+# Consecutive line_seq ids per piece of a split basket.
+HOT_PIECE_LINES = 1 << 21
+
+
 def _branded(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("brand").isNotNull())
 
@@ -44,22 +52,52 @@ def basket_lists(enriched: DataFrame) -> DataFrame:
     )
 
 
-def ordered_pair_counts(enriched: DataFrame) -> DataFrame:
+def ordered_pair_counts(
+    enriched: DataFrame, hot_share: float = HOT_BASKET_SHARE, piece_lines: int = HOT_PIECE_LINES
+) -> DataFrame:
     """Occurrences of ``(brand1, brand2)`` at line positions ``i < j`` of a basket, in line order.
 
     For each line ``j`` and each brand ``A`` of its basket, the number of earlier ``A`` lines is a
     running count in a window over ``(txn, A)``; summing it by ``(A, brand_j)`` gives the pair
-    counts. Work per basket is lines times distinct brands, never lines squared. The lines are
-    partitioned by basket once; the distinct brands, the join and the window reuse it.
+    counts. Work per basket is lines times distinct brands, never lines squared.
+
+    A basket holding at least ``hot_share`` of the lines (at most ``1 / hot_share`` baskets, so
+    their ids are broadcast) is cut into pieces of consecutive ``line_seq`` ranges of
+    ``piece_lines`` ids, and each piece is counted as above in its own task. Pairs whose lines lie
+    in different pieces are counted from per-piece brand counts: every ``A`` line of an earlier
+    piece precedes every ``B`` line of a later piece, so the piece contributes ``n_B`` times the
+    running total of ``n_A`` over the earlier pieces. The result is exact whatever the split.
     """
-    lines = _branded(enriched).select("txn", "line_seq", "brand").repartition("txn")
-    brands = lines.select("txn", F.col("brand").alias("earlier")).distinct()
-    expanded = lines.join(brands, "txn")
+    lines = _branded(enriched).select("txn", "line_seq", "brand")
+    hot = F.broadcast(hot_keys(lines, "txn", hot_share).withColumn("hot", F.lit(True)))
+    piece = F.when(F.col("hot"), F.floor(F.col("line_seq") / F.lit(piece_lines))).otherwise(F.lit(0))
+    lines = (
+        lines.join(hot, "txn", "left")
+        .select("txn", "line_seq", "brand", F.coalesce(F.col("hot"), F.lit(False)).alias("hot"), piece.alias("piece"))
+        .repartition("txn", "piece")
+    )
+    # Pairs inside one piece (a whole basket unless the basket is hot); the distinct brands, the
+    # join and the window reuse the partitioning by (txn, piece).
+    brands = lines.select("txn", "piece", F.col("brand").alias("earlier")).distinct()
     before = F.sum((F.col("brand") == F.col("earlier")).cast("long")).over(
-        Window.partitionBy("txn", "earlier").orderBy("line_seq").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("txn", "piece", "earlier").orderBy("line_seq").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    inside = lines.join(brands, ["txn", "piece"]).select(
+        F.col("earlier").alias("brand1"), F.col("brand").alias("brand2"), before.alias("n")
+    )
+    # Pairs across pieces of a hot basket.
+    counts = lines.filter(F.col("hot")).groupBy("txn", "piece", "brand").agg(F.count(F.lit(1)).alias("n_b"))
+    kinds = counts.select("txn", F.col("brand").alias("earlier")).distinct()
+    earlier_lines = F.sum(F.when(F.col("brand") == F.col("earlier"), F.col("n_b")).otherwise(F.lit(0))).over(
+        Window.partitionBy("txn", "earlier").orderBy("piece").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    across = counts.join(kinds, "txn").select(
+        F.col("earlier").alias("brand1"),
+        F.col("brand").alias("brand2"),
+        (F.col("n_b") * F.coalesce(earlier_lines, F.lit(0))).alias("n"),
     )
     return (
-        expanded.select(F.col("earlier").alias("brand1"), F.col("brand").alias("brand2"), before.alias("n"))
+        inside.unionByName(across)
         .groupBy("brand1", "brand2")
         .agg(F.sum("n").alias("pair_count"))
         .filter(F.col("pair_count") > 0)
@@ -85,16 +123,24 @@ def brand_pairs(enriched: DataFrame, k: int = 5) -> DataFrame:
 def brand_pairs_unordered(enriched: DataFrame) -> DataFrame:
     """Pairs of different brands bought together, once per basket, with support among baskets.
 
-    Each basket contributes the pairs of its distinct brands, so the fan-out is bounded by the
-    number of brands on sale, not by basket length.
+    Each basket's brand set is collected with a map-side partial aggregate, so even a basket with
+    a huge number of lines reaches the shuffle as one short set per task; the pairs of a set are
+    built in place, bounded by the number of brands on sale, not by basket length.
     """
-    sets = _branded(enriched).select("txn", "brand").repartition("txn").distinct()
-    baskets = sets.select(F.count_distinct("txn")).scalar()
-    a = sets.select("txn", F.col("brand").alias("brand_a"))
-    b = sets.select("txn", F.col("brand").alias("brand_b"))
-    pairs = a.join(b, "txn").filter(F.col("brand_a") < F.col("brand_b"))
+    sets = _branded(enriched).groupBy("txn").agg(F.array_sort(F.collect_set("brand")).alias("items"))
+    baskets = sets.count()
+    items = F.col("items")
+    pairs = F.flatten(
+        F.transform(
+            items,
+            lambda a, i: F.transform(
+                F.slice(items, i + 2, F.size(items) - i - 1), lambda b: F.struct(a.alias("brand_a"), b.alias("brand_b"))
+            ),
+        )
+    )
     return (
-        pairs.groupBy("brand_a", "brand_b")
+        sets.select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.brand_a").alias("brand_a"), F.col("p.brand_b").alias("brand_b"))
         .agg(F.count(F.lit(1)).alias("baskets"))
         .withColumn("support", F.col("baskets") / baskets)
     )

@@ -67,6 +67,48 @@ def test_ordered_pairs_match_brute_force(spark):
     assert got == dict(want)
 
 
+def brute_ordered_pairs(rows):
+    want = Counter()
+    by_txn = {}
+    for txn, seq, b, _, _ in rows:
+        if b is not None:
+            by_txn.setdefault(txn, []).append((seq, b))
+    for items in by_txn.values():
+        items.sort()
+        for i, j in itertools.combinations(range(len(items)), 2):
+            want[(items[i][1], items[j][1])] += 1
+    return dict(want)
+
+
+# A made-up basket 7 holding most lines, its ids scattered so that every piece of it mixes brands
+# and some pieces hold none of its lines; a null-brand line sits inside it.
+HOT_ROWS = ROWS + [
+    (7, 100 + k * 3, "ABCD"[(k * 7) % 4] if k != 5 else None, None, None) for k in range(40)
+] + [(8, 99, "D", None, None), (8, 400, "A", None, None)]
+
+
+@pytest.mark.parametrize("piece_lines", [1, 4, 7, 1000])
+def test_ordered_pairs_split_hot_basket(spark, piece_lines):
+    df = enriched_rows(spark, HOT_ROWS)
+    got = {(r.brand1, r.brand2): r.pair_count
+           for r in baskets.ordered_pair_counts(df, hot_share=0.3, piece_lines=piece_lines).collect()}
+    assert got == brute_ordered_pairs(HOT_ROWS)
+
+
+def test_unordered_pairs_brute_force(spark):
+    df = enriched_rows(spark, HOT_ROWS)
+    sets = {}
+    for txn, _, b, _, _ in HOT_ROWS:
+        if b is not None:
+            sets.setdefault(txn, set()).add(b)
+    want = Counter()
+    for s in sets.values():
+        for pair in itertools.combinations(sorted(s), 2):
+            want[pair] += 1
+    got = {(r.brand_a, r.brand_b): (r.baskets, r.support) for r in baskets.brand_pairs_unordered(df).collect()}
+    assert got == {k: (v, v / len(sets)) for k, v in want.items()}
+
+
 def test_rules_are_every_split(spark):
     df = enriched_rows(spark, ROWS)
     sets = baskets.frequent_itemsets(baskets.item_baskets(df), 0.0)
