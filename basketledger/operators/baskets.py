@@ -61,21 +61,27 @@ def ordered_pair_counts(
     running count in a window over ``(txn, A)``; summing it by ``(A, brand_j)`` gives the pair
     counts. Work per basket is lines times distinct brands, never lines squared.
 
-    A basket holding at least ``hot_share`` of the lines (at most ``1 / hot_share`` baskets, so
-    their ids are broadcast) is cut into pieces of consecutive ``line_seq`` ranges of
+    A basket holding at least ``hot_share`` of the lines and more than one piece's worth of them
+    (at most ``1 / hot_share`` baskets, so their ids are broadcast) is cut into pieces of consecutive ``line_seq`` ranges of
     ``piece_lines`` ids, and each piece is counted as above in its own task. Pairs whose lines lie
     in different pieces are counted from per-piece brand counts: every ``A`` line of an earlier
     piece precedes every ``B`` line of a later piece, so the piece contributes ``n_B`` times the
     running total of ``n_A`` over the earlier pieces. The result is exact whatever the split.
     """
     lines = _branded(enriched).select("txn", "line_seq", "brand")
-    hot = F.broadcast(hot_keys(lines, "txn", hot_share).withColumn("hot", F.lit(True)))
-    piece = F.when(F.col("hot"), F.floor(F.col("line_seq") / F.lit(piece_lines))).otherwise(F.lit(0))
-    lines = (
-        lines.join(hot, "txn", "left")
-        .select("txn", "line_seq", "brand", F.coalesce(F.col("hot"), F.lit(False)).alias("hot"), piece.alias("piece"))
-        .repartition("txn", "piece")
-    )
+    hot_ids = hot_keys(lines, "txn", hot_share, min_rows=piece_lines)
+    # The usual case has no hot basket: one small aggregate decides it, and the plan then keeps
+    # each basket whole without the piece bookkeeping.
+    split = not hot_ids.isEmpty()
+    if split:
+        hot = F.broadcast(hot_ids.withColumn("hot", F.lit(True)))
+        piece = F.when(F.col("hot"), F.floor(F.col("line_seq") / F.lit(piece_lines))).otherwise(F.lit(0))
+        lines = lines.join(hot, "txn", "left").select(
+            "txn", "line_seq", "brand", F.coalesce(F.col("hot"), F.lit(False)).alias("hot"), piece.alias("piece")
+        )
+    else:
+        lines = lines.select("txn", "line_seq", "brand", F.lit(False).alias("hot"), F.lit(0).alias("piece"))
+    lines = lines.repartition("txn", "piece")
     # Pairs inside one piece (a whole basket unless the basket is hot); the distinct brands, the
     # join and the window reuse the partitioning by (txn, piece).
     brands = lines.select("txn", "piece", F.col("brand").alias("earlier")).distinct()
@@ -97,7 +103,7 @@ def ordered_pair_counts(
         (F.col("n_b") * F.coalesce(earlier_lines, F.lit(0))).alias("n"),
     )
     return (
-        inside.unionByName(across)
+        (inside.unionByName(across) if split else inside)
         .groupBy("brand1", "brand2")
         .agg(F.sum("n").alias("pair_count"))
         .filter(F.col("pair_count") > 0)
@@ -128,7 +134,7 @@ def brand_pairs_unordered(enriched: DataFrame) -> DataFrame:
     built in place, bounded by the number of brands on sale, not by basket length.
     """
     sets = _branded(enriched).groupBy("txn").agg(F.array_sort(F.collect_set("brand")).alias("items"))
-    baskets = sets.count()
+    baskets = sets.select(F.count(F.lit(1))).scalar()
     items = F.col("items")
     pairs = F.flatten(
         F.transform(

@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from basketledger.session import shuffle_partitions
 
 
-def hot_keys(fact: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys carrying at least ``share`` of all rows of ``fact``.
+def hot_keys(fact: DataFrame, key: str, share: float, min_rows: int = 0) -> DataFrame:
+    """Keys carrying at least ``share`` of all rows of ``fact`` (and at least ``min_rows`` rows).
 
     At most ``1 / share`` keys can qualify, so the result has a proven size bound and may be
     broadcast. Counting reads only the key column and pre-aggregates before the shuffle.
     """
-    total = fact.select(F.count(F.lit(1))).scalar()
-    return (
-        fact.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= total * F.lit(share))
-        .select(key)
-    )
+    # The total is summed from the per-key counts (the NULL key included), so the scalar
+    # subquery and the filter share one aggregation and the table is read once.
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
+    return counts.filter(
+        F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(share)) & (F.col("_rows") >= F.lit(min_rows))
+    ).select(key)
 
 
 def salted_lookup(

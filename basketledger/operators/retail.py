@@ -133,26 +133,39 @@ def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
     """Counts in ``bins`` equal-width bins from the minimum to the maximum of ``col``.
 
     Bin ``i`` covers ``[lo + (i-1) w, lo + i w)`` and the last bin also holds the maximum. The
-    values are first reduced to one row per distinct value; the bounds enter as scalar subqueries.
+    values are first reduced to one row per distinct value; the bounds are a one-row aggregate
+    of those, attached by a broadcast join on a constant key (its size is one row by
+    construction), so every later expression reads them as plain columns.
     """
     v = values.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    bounds = v.agg(F.struct(F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = (hi - lo) / bins
+    bounds = F.broadcast(
+        v.agg(F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"))
+        .filter(F.col("lo").isNotNull())
+        .select(F.lit(1).alias("one"), "lo", ((F.col("hi") - F.col("lo")) / bins).alias("width"))
+    )
+    lo, width = F.col("lo"), F.col("width")
     x = F.col(col).cast("double")
     guess = F.when(width > 0, F.floor((x - lo) / width) + 1).otherwise(F.lit(1))
     # Correct a floating-point guess against the exact edges it must fall between.
     guess = F.when(guess > 1, F.when(x < lo + (guess - 1) * width, guess - 1).otherwise(guess)).otherwise(guess)
     guess = F.when((guess < bins) & (x >= lo + guess * width), guess + 1).otherwise(guess)
-    binned = v.select(F.least(F.greatest(guess, F.lit(1)), F.lit(bins)).cast("int").alias("bin"), "n")
+    binned = (
+        v.withColumn("one", F.lit(1))
+        .join(bounds, "one")
+        .select(F.least(F.greatest(guess, F.lit(1)), F.lit(bins)).cast("int").alias("bin"), "n")
+    )
     counts = binned.groupBy("bin").agg(F.sum("n").alias("lines"))
-    edges = values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    edges = (
+        values.sparkSession.range(1, bins + 1)
+        .select(F.lit(1).alias("one"), F.col("id").cast("int").alias("bin"))
+        .join(bounds, "one")
+    )
     return edges.join(counts, "bin", "left").select(
         "bin",
         (lo + (F.col("bin") - 1) * width).alias("bin_start"),
         (lo + F.col("bin") * width).alias("bin_end"),
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
-    ).filter(lo.isNotNull())
+    )
 
 
 def pack_size_histogram(lines: DataFrame, bins: int = 20) -> DataFrame:

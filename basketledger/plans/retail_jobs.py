@@ -8,6 +8,8 @@ basket analyses all start from them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,7 +296,9 @@ def market_rules(
 # ---------------------------------------------------------------------------------------------
 
 
-def retail_analysis_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def retail_analysis_job(
+    spark: SparkSession, folder: str, out_dir: str | None = None, concurrent_jobs: int = 4
+) -> DataFrame:
     """The whole retail study as one run.
 
     Loads and lands the typed feeds, lands the cleaned and the enriched lines (and the CSV
@@ -342,6 +346,13 @@ def retail_analysis_job(spark: SparkSession, folder: str, out_dir: str | None =
     }
     counts = [("basket_lines", lines.count()), ("clean_lines", clean.count()), ("enriched_lines", enr.count()),
               ("market_itemsets", market_sets.count())]
-    for name, df in results.items():
-        counts.append((name, land(df, f"{out_dir}/{name}").count()))
+
+    def land_one(name: str) -> int:
+        return land(results[name], f"{out_dir}/{name}").count()
+
+    # The results are independent Spark jobs over the landed tables; submitting a few at a time
+    # lets small jobs share the executors instead of queueing behind each other.
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        rows = list(pool.map(land_one, results))
+    counts += list(zip(results, rows))
     return spark.createDataFrame(counts, "result string, rows bigint")

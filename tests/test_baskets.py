@@ -87,7 +87,7 @@ HOT_ROWS = ROWS + [
 ] + [(8, 99, "D", None, None), (8, 400, "A", None, None)]
 
 
-@pytest.mark.parametrize("piece_lines", [1, 4, 7, 1000])
+@pytest.mark.parametrize("piece_lines", [1, 4, 7, 39, 1000])
 def test_ordered_pairs_split_hot_basket(spark, piece_lines):
     df = enriched_rows(spark, HOT_ROWS)
     got = {(r.brand1, r.brand2): r.pair_count
