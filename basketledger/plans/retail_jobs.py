@@ -297,7 +297,7 @@ def market_rules(
 
 
 def retail_analysis_job(
-    spark: SparkSession, folder: str, out_dir: str | None = None, concurrent_jobs: int = 4
+    spark: SparkSession, folder: str, out_dir: str | None = None, concurrent_jobs: int = 8
 ) -> DataFrame:
     """The whole retail study as one run.
 
