@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import io
 import posixpath
-import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
@@ -28,7 +27,6 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
 def _column_number(letters: str) -> int:
@@ -64,25 +62,36 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
         with zf.open(_first_sheet_path(zf)) as fh:
-            row_tag, cell_tag = f"{{{_NS['m']}}}row", f"{{{_NS['m']}}}c"
+            # Children are matched by their full tag names rather than with path expressions,
+            # which are several times slower per cell.
+            main = f"{{{_NS['m']}}}"
+            row_tag, cell_tag, value_tag, inline_tag = main + "row", main + "c", main + "v", main + "is"
+            columns: dict[str, int] = {}
             for _, elem in ET.iterparse(fh, events=("end",)):
                 if elem.tag != row_tag:
                     continue
                 cells: dict[int, str] = {}
-                for pos, c in enumerate(elem.findall(cell_tag)):
+                pos = 0
+                for c in elem:
+                    if c.tag != cell_tag:
+                        continue
                     ref = c.get("r")
-                    col = _column_number(_CELL_REF.match(ref).group(1)) if ref else pos
-                    kind = c.get("t", "n")
-                    v = c.find("m:v", _NS)
-                    if kind == "inlineStr":
-                        node = c.find("m:is", _NS)
-                        value = _text(node) if node is not None else None
-                    elif v is None or v.text is None:
-                        value = None
-                    elif kind == "s":
-                        value = shared[int(v.text)]
+                    if ref:
+                        letters = ref.rstrip("0123456789")
+                        col = columns.get(letters)
+                        if col is None:
+                            col = columns[letters] = _column_number(letters)
                     else:
-                        value = v.text
+                        col = pos
+                    pos = col + 1
+                    kind = c.get("t", "n")
+                    value = None
+                    for part in c:
+                        if kind == "inlineStr":
+                            if part.tag == inline_tag:
+                                value = _text(part)
+                        elif part.tag == value_tag and part.text is not None:
+                            value = shared[int(part.text)] if kind == "s" else part.text
                     if value is not None:
                         cells[col] = value
                 yield int(elem.get("r", "0")), cells
@@ -117,8 +126,10 @@ def raw_workbook_cells(spark: SparkSession, folder: str, names: list[str]) -> Da
         .load(folder)
         .select("path", "content")
     )
-    # Small workbooks would otherwise share one task; spread the files over the cluster.
-    files = files.repartition("path")
+    # Small workbooks would otherwise share one task (the source packs files up to the split
+    # size). Round-robin spreads them evenly over one partition per core, so no two files share a
+    # task until there are more files than cores; hashing the path would leave many tasks empty.
+    files = files.repartition(spark.sparkContext.defaultParallelism)
     schema = T.StructType(
         [T.StructField("source_file", T.StringType()), T.StructField("source_row", T.LongType())]
         + [T.StructField(n, T.StringType()) for n in names]

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from basketledger.sources.csv import read_csv, write_csv
 from basketledger.sources.schemas import BASKET_LINES, ENRICHED_LINES
+from basketledger.sources import workbook
 from basketledger.sources.workbook import read_workbooks
 
 # Product names are made up to exercise quoting: commas, quotes, double and trailing spaces,
@@ -73,3 +74,26 @@ def test_workbook_read_types_nulls_and_quarantine(spark, scratch):
     ]
     q = [(r.column_name, r.cell) for r in quarantine.collect()]
     assert q == [("qty", "abc")]
+
+
+def test_sheet_rows_cell_forms():
+    # A made-up sheet: inline and rich-text strings, a cell without a reference (it follows the
+    # previous cell), an empty cell, a shared string and a row with no cells.
+    sheet = (
+        '<?xml version="1.0" encoding="UTF-8"?>'
+        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c><c r="C1"><v>3</v></c><c><v>4</v></c></row>'
+        '<row r="2"><c r="B2"/><c r="AA2" t="inlineStr"><is><r><t>x</t></r><r><t xml:space="preserve"> y</t></r></is></c>'
+        '<c r="AB2" t="s"><v>0</v></c></row>'
+        '<row r="3"/>'
+        '</sheetData></worksheet>'
+    )
+    sst = ('<?xml version="1.0" encoding="UTF-8"?><sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+           '<si><t>shared &amp; kept</t></si></sst>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("xl/workbook.xml", '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"/>')
+        zf.writestr("xl/worksheets/sheet1.xml", sheet)
+        zf.writestr("xl/sharedStrings.xml", sst)
+    rows = list(workbook.sheet_rows(buf.getvalue()))
+    assert rows == [(1, {0: "a", 2: "3", 3: "4"}), (2, {26: "x y", 27: "shared & kept"}), (3, {})]
