@@ -131,10 +131,12 @@ def brand_pairs_unordered(enriched: DataFrame) -> DataFrame:
 
     Each basket's brand set is collected with a map-side partial aggregate, so even a basket with
     a huge number of lines reaches the shuffle as one short set per task; the pairs of a set are
-    built in place, bounded by the number of brands on sale, not by basket length.
+    built in place, bounded by the number of brands on sale, not by basket length. Every basket
+    also emits one marker pair of NULLs (brands are never NULL here), whose count is the number
+    of baskets: the denominator comes out of the same aggregation, and a window over the
+    aggregated pairs (bounded by the brand catalogue squared) hands it to every row.
     """
     sets = _branded(enriched).groupBy("txn").agg(F.array_sort(F.collect_set("brand")).alias("items"))
-    baskets = sets.select(F.count(F.lit(1))).scalar()
     items = F.col("items")
     pairs = F.flatten(
         F.transform(
@@ -144,11 +146,15 @@ def brand_pairs_unordered(enriched: DataFrame) -> DataFrame:
             ),
         )
     )
-    return (
-        sets.select(F.explode(pairs).alias("p"))
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("brand_a"), F.lit(None).cast("string").alias("brand_b")))
+    counts = (
+        sets.select(F.explode(F.concat(pairs, marker)).alias("p"))
         .groupBy(F.col("p.brand_a").alias("brand_a"), F.col("p.brand_b").alias("brand_b"))
         .agg(F.count(F.lit(1)).alias("baskets"))
-        .withColumn("support", F.col("baskets") / baskets)
+    )
+    baskets = F.max(F.when(F.col("brand_a").isNull(), F.col("baskets"))).over(Window.partitionBy())
+    return counts.select("brand_a", "brand_b", "baskets", (F.col("baskets") / baskets).alias("support")).filter(
+        F.col("brand_a").isNotNull()
     )
 
 
