@@ -203,19 +203,29 @@ def payment_ledger(
         .withColumn("due", F.add_months(month_start(F.col("date_purch")), F.col("offset")))
         .filter(F.col("due") < as_date(as_of))
     )
+    # Equal payments collapse to one row with its number of copies before the shuffle, so the
+    # window below orders distinct (day, amount) values only, however many payments a contract
+    # month holds; the copies are expanded again after it.
     pays = (
         _key_filter(payments, contract)
         .filter(F.col("date_payment").isNotNull())
-        .select(*CONTRACT_KEY, month_start(F.col("date_payment")).alias("due"), "date_payment", "payment")
+        .groupBy(*CONTRACT_KEY, month_start(F.col("date_payment")).alias("due"), "date_payment", "payment")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     rows = schedule.join(pays, [*CONTRACT_KEY, "due"], "left")
     rn = F.row_number().over(Window.partitionBy(*CONTRACT_KEY, "due").orderBy("date_payment", "payment"))
     charged = F.month(F.col("date_purch")) + F.col("qu_inst") - 1 >= F.month(F.col("due"))
-    return rows.select(
+    first = rows.select("*", rn.alias("rn")).select(
+        "*", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("copies"), F.lit(1)))).alias("copy")
+    )
+    return first.select(
         *CONTRACT_KEY,
         F.year("due").alias("due_year"),
         F.month("due").alias("due_month"),
-        F.when((rn == 1) & charged, F.col("inst")).otherwise(F.lit(0)).cast("int").alias("amount_due"),
+        F.when((F.col("rn") == 1) & (F.col("copy") == 1) & charged, F.col("inst"))
+        .otherwise(F.lit(0))
+        .cast("int")
+        .alias("amount_due"),
         "date_payment",
         F.coalesce(F.col("payment"), F.lit(0)).cast("int").alias("paid"),
     )
