@@ -241,8 +241,9 @@ def payment_ledger_corrected(
 
     Scheduled months start on or before ``as_of``. A payment dated in no scheduled month (early,
     late, or after the term) still appears, dated on or before ``as_of``, with nothing due.
-    Schedule rows and payment rows are stacked and windowed on the contract key, so the plan
-    shuffles once and needs no second join to learn which payments belong to known contracts.
+    Schedule rows and payment rows (equal payments collapsed with their number of copies) are
+    stacked and windowed on the contract key, so the plan needs no second join to learn which
+    payments belong to known contracts.
     """
     c = (
         _key_filter(contracts, contract)
@@ -270,19 +271,26 @@ def payment_ledger_corrected(
         F.lit(None).cast("date").alias("date_payment"),
         F.lit(None).cast("int").alias("payment"),
     )
+    # Equal payments collapse to one row with its number of copies before the shuffle, so the
+    # windows below see distinct (day, amount) values only, however many payments a contract
+    # holds; the copies are expanded again at the end.
     pays = (
         _key_filter(payments, contract)
         .filter(F.col("date_payment").isNotNull())
+        .groupBy(*CONTRACT_KEY, month_start(F.col("date_payment")).alias("month"), "date_payment", "payment")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .select(
             *CONTRACT_KEY,
-            month_start(F.col("date_payment")).alias("month"),
+            "month",
             F.lit(None).cast("int").alias("inst"),
             F.lit(False).alias("is_due"),
             "date_payment",
             "payment",
+            "copies",
         )
     )
-    rows = schedule.unionByName(owners).unionByName(pays)
+    one = F.lit(1).cast("long").alias("copies")
+    rows = schedule.select("*", one).unionByName(owners.select("*", one)).unionByName(pays)
     per_contract = Window.partitionBy(*CONTRACT_KEY)
     per_month = Window.partitionBy(*CONTRACT_KEY, "month")
     rows = rows.select(
@@ -303,11 +311,14 @@ def payment_ledger_corrected(
     )
     kept = rows.filter(in_schedule_payment | empty_due_month | off_schedule)
     rn = F.row_number().over(per_month.orderBy("date_payment", "payment"))
-    return kept.select(
+    expanded = kept.select("*", rn.alias("rn")).select(
+        "*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    )
+    return expanded.select(
         *CONTRACT_KEY,
         F.year("month").alias("due_year"),
         F.month("month").alias("due_month"),
-        F.when((F.col("scheduled") == 1) & (rn == 1), F.col("month_inst"))
+        F.when((F.col("scheduled") == 1) & (F.col("rn") == 1) & (F.col("copy") == 1), F.col("month_inst"))
         .otherwise(F.lit(0))
         .cast("int")
         .alias("amount_due"),
