@@ -53,7 +53,10 @@ def basket_lists(enriched: DataFrame) -> DataFrame:
 
 
 def ordered_pair_counts(
-    enriched: DataFrame, hot_share: float = HOT_BASKET_SHARE, piece_lines: int = HOT_PIECE_LINES
+    enriched: DataFrame,
+    hot_share: float = HOT_BASKET_SHARE,
+    piece_lines: int = HOT_PIECE_LINES,
+    basket_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Occurrences of ``(brand1, brand2)`` at line positions ``i < j`` of a basket, in line order.
 
@@ -67,12 +70,17 @@ def ordered_pair_counts(
     in different pieces are counted from per-piece brand counts: every ``A`` line of an earlier
     piece precedes every ``B`` line of a later piece, so the piece contributes ``n_B`` times the
     running total of ``n_A`` over the earlier pieces. The result is exact whatever the split.
+
+    ``basket_rows`` (any table with a ``txn`` column, such as the raw till lines) may stand in for
+    the enriched lines when looking for hot baskets: it is usually much cheaper to scan, and since
+    the split is exact for any choice of baskets, counting more lines per basket is harmless.
     """
     lines = _branded(enriched).select("txn", "line_seq", "brand")
-    hot_ids = hot_keys(lines, "txn", hot_share, min_rows=piece_lines)
+    probe = lines if basket_rows is None else basket_rows.select("txn")
+    hot_ids = hot_keys(probe, "txn", hot_share, min_rows=piece_lines)
     # The usual case has no hot basket: one small aggregate decides it, and the plan then keeps
     # each basket whole without the piece bookkeeping.
-    split = not hot_ids.isEmpty()
+    split = hot_ids.count() > 0
     if split:
         hot = F.broadcast(hot_ids.withColumn("hot", F.lit(True)))
         piece = F.when(F.col("hot"), F.floor(F.col("line_seq") / F.lit(piece_lines))).otherwise(F.lit(0))
@@ -110,7 +118,7 @@ def ordered_pair_counts(
     )
 
 
-def brand_pairs(enriched: DataFrame, k: int = 5) -> DataFrame:
+def brand_pairs(enriched: DataFrame, k: int = 5, basket_rows: DataFrame | None = None) -> DataFrame:
     """Top ``k`` ordered brand pairs; support divides by the number of branded lines.
 
     The line total comes from the per-brand line counts (one row per brand), windowed and joined
@@ -120,7 +128,7 @@ def brand_pairs(enriched: DataFrame, k: int = 5) -> DataFrame:
     totals = per_brand.select(
         F.col("brand").alias("brand1"), F.sum("brand_lines").over(Window.partitionBy()).alias("all_lines")
     )
-    counts = ordered_pair_counts(enriched).join(totals, "brand1").select(
+    counts = ordered_pair_counts(enriched, basket_rows=basket_rows).join(totals, "brand1").select(
         "brand1", "brand2", "pair_count", (F.col("pair_count") / F.col("all_lines")).alias("support")
     )
     return top_k(counts, k, F.col("pair_count").desc(), F.col("brand1").asc(), F.col("brand2").asc())

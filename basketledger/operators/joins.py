@@ -23,6 +23,11 @@ def hot_keys(fact: DataFrame, key: str, share: float, min_rows: int = 0) -> Data
     ).select(key)
 
 
+def hot_key_values(fact: DataFrame, key: str, share: float, min_rows: int = 0) -> list:
+    """The values of :func:`hot_keys`, brought to the Spark driver: at most ``1 / share`` of them."""
+    return [r[0] for r in hot_keys(fact, key, share, min_rows).collect()]
+
+
 def salted_lookup(
     fact: DataFrame,
     dim: DataFrame,
@@ -37,25 +42,25 @@ def salted_lookup(
     (so a recomputed task after an executor loss routes rows identically), and the matching
     dimension row is copied once per bucket. Cold keys use bucket 0. Only the hot dimension rows
     are copied, at most ``salts / share`` extra rows.
+
+    The hot keys are found once, by one aggregation over the key column, and enter the plan as a
+    literal set (at most ``1 / share`` values), so later uses of the result do not repeat the
+    detection. Without hot keys the lookup is a plain left join.
     """
+    hot = hot_key_values(fact, key, share)
+    if not hot:
+        return fact.join(dim, key, "left")
     salts = salts or shuffle_partitions(fact.sparkSession)
-    hot = F.broadcast(hot_keys(fact, key, share).withColumn("_hot", F.lit(True)))
-    salted_fact = (
-        fact.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0)),
-        )
-        .drop("_hot")
+    is_hot = F.col(key).isin(hot)
+    salted_fact = fact.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0))
     )
-    salted_dim = (
-        dim.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        )
-        .drop("_hot")
+    salted_dim = dim.withColumn(
+        "_salt",
+        F.explode(
+            F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
+                F.array(F.lit(0).cast("long"))
+            )
+        ),
     )
     return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")
