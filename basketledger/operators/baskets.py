@@ -65,9 +65,9 @@ def ordered_pair_counts(
     counts. Work per basket is lines times distinct brands, never lines squared.
 
     A basket holding at least ``hot_share`` of the lines and more than one piece's worth of them
-    (at most ``1 / hot_share`` baskets, so their ids are broadcast) is cut into pieces of consecutive ``line_seq`` ranges of
-    ``piece_lines`` ids, and each piece is counted as above in its own task. Pairs whose lines lie
-    in different pieces are counted from per-piece brand counts: every ``A`` line of an earlier
+    (at most ``1 / hot_share`` baskets, so their ids are broadcast) is cut into pieces of
+    consecutive ``line_seq`` ranges of ``piece_lines`` ids, and each piece is counted as above in
+    its own task. Pairs whose lines lie in different pieces are counted from per-piece brand counts: every ``A`` line of an earlier
     piece precedes every ``B`` line of a later piece, so the piece contributes ``n_B`` times the
     running total of ``n_A`` over the earlier pieces. The result is exact whatever the split.
 
