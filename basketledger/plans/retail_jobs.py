@@ -306,11 +306,16 @@ def retail_analysis_job(
     result below ``out_dir``. Returns one row per landed result with its row count.
     """
     out_dir = out_dir or run_dir(spark, "retail_analysis")
-    lines = land(_lines(spark, folder), f"{out_dir}/basket_lines")
-    segs = land(_segments(spark, folder), f"{out_dir}/loyalty_segments")
-    clean = land(retail.clean_transactions(lines), f"{out_dir}/clean_lines")
-    enr = land(retail.enrich_transactions(lines, segs), f"{out_dir}/enriched_lines")
-    write_csv(enr, f"{out_dir}/enriched_csv")
+    # Independent landings run side by side: the two feeds, then the cleaned and enriched lines.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lines_job = pool.submit(land, _lines(spark, folder), f"{out_dir}/basket_lines")
+        segs_job = pool.submit(land, _segments(spark, folder), f"{out_dir}/loyalty_segments")
+        lines, segs = lines_job.result(), segs_job.result()
+        clean_job = pool.submit(land, retail.clean_transactions(lines), f"{out_dir}/clean_lines")
+        enr = land(retail.enrich_transactions(lines, segs), f"{out_dir}/enriched_lines")
+        csv_job = pool.submit(write_csv, enr, f"{out_dir}/enriched_csv")
+        clean = clean_job.result()
+        csv_job.result()
     target = baskets.item_baskets(enr, segments.is_target())
     everyone = baskets.item_baskets(enr)
     market_sets = land(baskets.frequent_itemsets(everyone, MARKET_SET_SUPPORT), f"{out_dir}/market_itemsets")
