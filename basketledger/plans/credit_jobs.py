@@ -7,6 +7,8 @@ keys with conflicting rows and rows missing required values set aside.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,11 @@ def land_conformed(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     there) and return both as read back."""
     classified = land(credit.classify_contracts(raw), f"{out_dir}/contract_rows")
     accepted, quarantine = credit.split_classified(classified)
-    return land(accepted, f"{out_dir}/contracts"), land(quarantine, f"{out_dir}/contract_quarantine")
+    # Both halves read the landed rows and are independent, so they are written side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        accepted_job = pool.submit(land, accepted, f"{out_dir}/contracts")
+        quarantine_job = pool.submit(land, quarantine, f"{out_dir}/contract_quarantine")
+        return accepted_job.result(), quarantine_job.result()
 
 
 def credit_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -70,8 +70,15 @@ def enrich_transactions(spark: SparkSession, folder: str, out_dir: str | None =
     card has no segment, and return the enriched lines."""
     out_dir = out_dir or run_dir(spark, "enrich_transactions")
     lines = land(enriched(spark, folder), f"{out_dir}/enriched_lines")
-    write_csv(lines, f"{out_dir}/enriched_csv")
-    land(lines.filter(F.col("lifestage").isNull() & F.col("tier").isNull()), f"{out_dir}/lines_without_segment")
+    # Both outputs read the landed lines and are independent, so they are written side by side.
+    without_segment = lines.filter(F.col("lifestage").isNull() & F.col("tier").isNull())
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [
+            pool.submit(write_csv, lines, f"{out_dir}/enriched_csv"),
+            pool.submit(land, without_segment, f"{out_dir}/lines_without_segment"),
+        ]
+        for job in jobs:
+            job.result()
     return lines
 
 
