@@ -130,3 +130,18 @@ def test_conform_quarantines_conflicts(spark):
                  (3, "missing required value", 1)]
     copies = sum(r.copies for r in quarantine.collect()) + 2
     assert copies == raw.count()
+
+
+@pytest.mark.parametrize("ledger", [credit.payment_ledger, credit.payment_ledger_corrected])
+def test_ledger_month_with_many_equal_payments(spark, frames, ledger):
+    contracts, _ = frames
+    # Contract 2's September 2019 gets 40 more copies of an existing payment, one payment with no
+    # amount and one earlier payment; every row stays, and only the earliest carries the amount due.
+    extra = [(2, D(2019, 9, 10), 50)] * 40 + [(2, D(2019, 9, 10), None), (2, D(2019, 9, 3), 70)]
+    payments = spark.createDataFrame([(1, n, d, p) for n, d, p in PAYMENTS + extra], CREDIT_PAYMENTS)
+    rows = [r for r in ledger(contracts, payments).collect()
+            if (r.contract_number, r.due_year, r.due_month) == (2, 2019, 9)]
+    assert len(rows) == 44
+    assert sum(r.paid for r in rows) == 42 * 50 + 70
+    charged = [r for r in rows if r.amount_due != 0]
+    assert len(charged) == 1 and (charged[0].date_payment, charged[0].paid, charged[0].amount_due) == (D(2019, 9, 3), 70, 100)
