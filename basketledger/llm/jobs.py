@@ -15,6 +15,8 @@ from basketledger.llm import (
     language_id,
     near_duplicates,
     perplexity_rules,
+    private_data,
+    quality_classifier,
     secret_scan,
     sequence_packing,
     source_mixing,
@@ -69,3 +71,13 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repeats, symbols and perplexity of every document, and whether it passes."""
     return perplexity_rules.quality_rules(read(spark, folder, "documents"))
+
+
+def find_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document, and words that give them away."""
+    return private_data.private_report(read(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text and its metadata, learned by co-training."""
+    return quality_classifier.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))

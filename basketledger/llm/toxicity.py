@@ -1,8 +1,9 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated by isotonic regression.
 
-The lexicon is learned: words that labelled toxic texts use far more often than others. Features are
-the density of such words, also when spelled with digits and symbols for letters, how often they
-stand close to a word for "you", and the outer form of the text.
+The lexicon is learned: words, and beginnings of words for insults that take endings, which labelled
+toxic texts use far more often than others. Features are the density of such words, also when spelled
+with digits and symbols for letters, how often they stand close to a word for "you", and the outer
+form of the text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ BREAKS = ta.byte_set(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)
 YOU = "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos usted tus vosotros"
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 NEAR = 5
-FEATURES = ["insults", "density", "disguised", "addressed", *FORM]
+STEM = 4
+FEATURES = ["insults", "stems", "density", "disguised", "addressed", *FORM]
 
 _SEEN_THROUGH = ta.LOWERED.copy()
 for _sign, _letter in LOOKALIKES.items():
@@ -42,20 +44,34 @@ def hash_words(words: list[str]) -> np.ndarray:
     return np.sort(ta.hash_spans(buffer, np.r_[0, ends[:-1] + 1][: len(parts)], ends, ta.LOWERED))
 
 
-def learn_lexicon(sample: DataFrame, most_words: int = 20_000, least_texts: int = 3, odds: float = 20.0) -> list[str]:
-    """Words that toxic texts of ``(text, label)`` contain at least ``odds`` times as often as others."""
+def learn_lexicon(
+    sample: DataFrame, stems: bool = False, most: int = 20_000, least_texts: int = 4, odds: float = 20.0
+) -> list[str]:
+    """Words that toxic texts of ``(text, label)`` contain at least ``odds`` times as often as others.
+
+    With ``stems``, the first ``STEM`` letters of longer words instead.
+    """
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    rows = sample.select("label", F.explode(F.array_distinct(F.split(lower, SPLIT))).alias("word")).where("word <> ''")
+    words = F.split(lower, SPLIT)
+    if stems:
+        words = F.transform(F.filter(words, lambda w: F.length(w) > STEM), lambda w: F.substring(w, 1, STEM))
+    rows = sample.select("label", F.explode(F.array_distinct(words)).alias("word")).where("word <> ''")
     totals = {r.label: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     counts = rows.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
     ratio = (F.col("toxic") / totals.get(1, 1)) / ((F.col("all") - F.col("toxic") + 0.5) / totals.get(0, 1))
     found = counts.where(F.col("toxic") >= least_texts).withColumn("ratio", ratio).where(F.col("ratio") >= odds)
-    return [r.word for r in found.orderBy(F.desc("toxic"), "word").limit(most_words).collect()]
+    return [r.word for r in found.orderBy(F.desc("toxic"), "word").limit(most).collect()]
+
+
+def stem_ends(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the first ``STEM`` letters of each word end."""
+    letters = np.r_[np.flatnonzero((buffer & 0xC0) != 0x80), np.full(STEM, len(buffer))]
+    return np.minimum(ends, letters[np.searchsorted(letters, starts) + STEM])
 
 
-def describe(rows: DataFrame, lexicon: list[str]) -> DataFrame:
+def describe(rows: DataFrame, lexicon: list[str], stems: list[str]) -> DataFrame:
     """Replace ``text`` by ``features``, an array in the order of ``FEATURES``."""
-    insults, you = hash_words(lexicon), hash_words(YOU.split())
+    insults, beginnings, you = hash_words(lexicon), hash_words(stems), hash_words(YOU.split())
     others = [c for c in rows.columns if c != "text"]
 
     def known(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -67,7 +83,9 @@ def describe(rows: DataFrame, lexicon: list[str]) -> DataFrame:
         n = len(offsets) - 1
         starts, ends, texts = ta.find_words(buffer, offsets, BREAKS)
         hashes = ta.hash_spans(buffer, starts, ends, ta.LOWERED)
-        hit = known(hashes, insults)
+        stem = stem_ends(buffer, starts, ends)
+        begun = known(ta.hash_spans(buffer, starts, stem, ta.LOWERED), beginnings) & (stem < ends)
+        hit = known(hashes, insults) | begun
         at, to = np.flatnonzero(hit), np.flatnonzero(known(hashes, you))
         close = np.zeros(len(at), bool)
         if len(to):
@@ -79,7 +97,7 @@ def describe(rows: DataFrame, lexicon: list[str]) -> DataFrame:
         seen &= ~known(ta.hash_spans(buffer, whole[0], whole[1], ta.LOWERED), insults)
         insulting = np.bincount(texts, hit, n)
         words = np.maximum(np.bincount(texts, minlength=n), 1)
-        columns = [np.log1p(insulting), insulting / words, np.log1p(np.bincount(whole[2], seen, n))]
+        columns = [np.log1p(insulting), np.log1p(np.bincount(texts, begun, n)), insulting / words, np.log1p(np.bincount(whole[2], seen, n))]
         return np.c_[np.stack([*columns, np.bincount(texts[at], close, n)], 1), form(buffer, offsets)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +127,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 8000) ->
     if sample.select("label").distinct().count() < 2:
         return texts.select("doc_id", held_out().alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(3)) == 0
-    lexicon = learn_lexicon(sample.where(~calibrates))
-    rows = scratch.land(describe(sample, lexicon))
+    lexicon = [learn_lexicon(sample.where(~calibrates), stems) for stems in (False, True)]
+    rows = scratch.land(describe(sample, *lexicon))
     rows = rows.withColumn("vector", array_to_vector("features")).withColumn("label", F.col("label").cast("double"))
     trees = GBTClassifier(featuresCol="vector", maxDepth=3, maxIter=12, stepSize=0.3, seed=1, checkpointInterval=-1)
     model = trees.fit(rows.where(~calibrates))
@@ -122,7 +140,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 8000) ->
     if held.isEmpty():
         held = raw(rows)
     isotonic = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(held)
-    described = describe(texts, lexicon).withColumn("vector", array_to_vector("features"))
+    described = describe(texts, *lexicon).withColumn("vector", array_to_vector("features"))
     scored = isotonic.transform(raw(described).select("doc_id", "raw"))
     score = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.98 * F.col("calibrated") + 0.02 * F.col("raw")))
     return scored.select(
