@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketledger.llm.components import connected_components, tree_links
+from basketledger.llm.components import connected_components
 from basketledger.llm.groups import by_cell, cells, search_components, whole_groups
 from basketledger.llm.scratch import Scratch
 
@@ -129,13 +129,15 @@ def _links(cosine: float):
             near[:] = False
             near[a, b] = near[b, a] = True
             parts = search_components(len(ids), lambda i, others: near[i, others])
-            tree = dict(pair for part in parts for pair in tree_links(ids[part]))
+            lowest = ids.copy()
+            for part in parts:
+                lowest[part] = ids[part].min()
             linked = np.flatnonzero(links)
             if len(linked):
                 yield pa.RecordBatch.from_pydict(
                     {
                         "a": pa.array(ids[linked]),
-                        "b": pa.array([tree.get(i, i) for i in ids[linked]], pa.int64()),
+                        "b": pa.array(lowest[linked]),
                         "links": pa.array(links[linked].astype(np.int64)),
                     }
                 )
@@ -168,11 +170,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     coded = classes.select("id", "copies", F.size("vector").alias("size"), "vector").mapInArrow(
         _band(plans), "id long, copies long, size int, vector array<double>, bands array<long>"
     )
-    banded = coded.select("*", F.posexplode("bands").alias("band", "value")).withColumn(
-        "key", F.xxhash64("size", "band", "value")
-    )
-    dealt = by_cell(cells(banded.drop("value"), "key", "id", VECTORS_IN_A_BLOCK, scratch).drop("key"))
-    links = scratch.land(dealt.mapInArrow(_links(cosine), "a long, b long, links long"))
+    coded = scratch.land(coded)
+    banded = coded.select("id", "size", F.posexplode("bands").alias("band", "value"))
+    banded = banded.select("id", "band", F.xxhash64("size", "band", "value").alias("key"))
+    dealt = cells(banded, "key", "id", VECTORS_IN_A_BLOCK, scratch).drop("key").join(coded, "id")
+    links = scratch.land(by_cell(dealt).mapInArrow(_links(cosine), "a long, b long, links long"))
     groups = connected_components(links, scratch).withColumnRenamed("id", "member")
     counts = links.groupBy(F.col("a").alias("linked")).agg(F.sum("links").alias("links"))
     found = classes.select("same", "id", "copies").join(counts, F.expr("id = linked"), "left")

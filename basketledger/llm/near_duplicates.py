@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketledger.llm import text_arrays as ta
-from basketledger.llm.components import connected_components, tree_links
+from basketledger.llm.components import connected_components
 from basketledger.llm.groups import by_cell, cells, search_components, whole_groups
-from basketledger.llm.scratch import Scratch
+from basketledger.llm.scratch import Scratch, sent_whole_if_small
 
 BANDS = 24
 ROWS = 4
@@ -163,10 +163,9 @@ def _exact_links(n: int, percent: int):
 
 
 def _links(ids: np.ndarray, near) -> Iterator[pa.RecordBatch]:
-    found = [pair for part in search_components(len(ids), near) for pair in tree_links(ids[part])]
-    if found:
-        a, b = zip(*found)
-        yield pa.RecordBatch.from_pydict({"a": np.array(a), "b": np.array(b)})
+    for part in search_components(len(ids), near):
+        if len(part) > 1:
+            yield pa.RecordBatch.from_pydict({"a": ids[part], "b": np.full(len(part), ids[part].min())})
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -188,8 +187,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         classes.agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     )
 
-    banded = classes.select("id", "signature", F.explode("bands").alias("band"))
-    candidates = cells(banded, "band", "id", SIGNATURES_IN_A_BLOCK, scratch)
+    banded = classes.select("id", F.explode("bands").alias("band"))
+    candidates = cells(banded, "band", "id", SIGNATURES_IN_A_BLOCK, scratch).join(classes, "id")
     survivors = by_cell(candidates.select("cell", "id", "signature")).mapInArrow(
         _plausible_links(percent / 100), "a long, b long"
     )
@@ -197,7 +196,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     sized = groups.join(classes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
     dealt = scratch.land(cells(sized, "component", "id", SHINGLES_IN_A_BLOCK, scratch, "n_shingles").select("cell", "id"))
-    members = dealt.join(texts.withColumnRenamed("doc_id", "id"), "id")
+    members = texts.withColumnRenamed("doc_id", "id").join(sent_whole_if_small(dealt), "id")
     links = by_cell(members.select("cell", "id", "text")).mapInArrow(_exact_links(shingle, percent), "a long, b long")
     linked = connected_components(links, scratch)
 

@@ -6,6 +6,7 @@ Reading a written table back cuts the lineage: a lost executor costs a re-read,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketledger.session import run_dir
 
@@ -21,3 +22,11 @@ class Scratch:
         path = f"{self.folder}/{self.count}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def sent_whole_if_small(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """Mark a written table of a few numbers a row for broadcast, if its row count allows.
+
+    A larger one joins by shuffle, with the same result.
+    """
+    return F.broadcast(table) if table.count() <= most_rows else table

@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 
 from basketledger.llm import language_id, near_duplicates, secret_scan, sequence_packing, source_mixing
 from basketledger.llm.jobs import read, tokenizer_file
-from basketledger.llm.scratch import Scratch
+from basketledger.llm.scratch import Scratch, sent_whole_if_small
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without letters."""
     found = language_id.document_languages(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     lost = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col("doc_id").alias("_lost"))
-    return docs.join(lost.distinct(), F.expr("doc_id <=> _lost"), "left_anti")
+    lost = sent_whole_if_small(Scratch(spark, "unidentified").land(lost.distinct()))
+    return docs.join(lost, F.expr("doc_id = _lost"), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     found = near_duplicates.near_duplicates(docs, shingle=5, percent=80)
     surplus = found.where(~F.col("kept")).select(F.col("doc_id").alias("_surplus")).distinct()
+    surplus = sent_whole_if_small(Scratch(spark, "surplus-copies").land(surplus))
     return docs.join(surplus, F.expr("doc_id = _surplus"), "left_anti")
 
 
