@@ -123,7 +123,7 @@ def train(labelled: DataFrame, vocabulary: list[bytes], per_language: int = 1500
     per language and piece, so its size is bounded by the vocabulary, whatever the corpus.
     """
     scratch = Scratch(labelled.sparkSession, "language-id")
-    sample = scratch.land(bounded_sample(labelled.where("lang is not null and text is not null"), "lang", per_language))
+    sample = scratch.land(bounded_sample(labelled.where("lang is not null and text is not null"), "lang", per_language, scratch))
     languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
     model = np.ones((len(vocabulary) + 1, len(languages))) / len(vocabulary)
     model[-1] = 0

@@ -63,7 +63,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 6000, unl
     """
     scratch = Scratch(docs.sparkSession, "quality-classifier")
     known = labels.where(~held_out()).where("quality in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("quality").cast("double").alias("label"))
-    chosen = scratch.land(bounded_sample(known.distinct(), "label", per_label, "_id"))
+    chosen = scratch.land(bounded_sample(known.distinct(), "label", per_label, scratch, "_id"))
     if chosen.select("label").distinct().count() < 2:
         even = [F.lit(0.5).alias(c) for c in ("content_score", "metadata_score", "score")]
         return docs.select("doc_id", held_out().alias("held_out"), *even, F.lit(1).alias("predicted"))
