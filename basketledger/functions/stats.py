@@ -22,13 +22,14 @@ def regularized_beta(x: Column, a: Column, b: Column) -> Column:
 
 
 def t_two_sided_p(t: Column, dof: Column) -> Column:
-    """Two-sided p-value of ``t`` under Student's t with ``dof`` degrees of freedom."""
-    return regularized_beta(dof / (dof + t * t), dof / 2.0, F.lit(0.5))
+    """Two-sided p-value of ``t`` under Student's t with ``dof`` degrees of freedom; null if either is."""
+    p = regularized_beta(dof / (dof + t * t), dof / 2.0, F.lit(0.5))
+    return F.when(t.isNotNull() & dof.isNotNull(), p)
 
 
 def welch(n1: Column, m1: Column, v1: Column, n2: Column, m2: Column, v2: Column) -> dict:
     """t and Welch-Satterthwaite degrees of freedom for unequal variances."""
-    q1, q2 = v1 / n1, v2 / n2
+    q1, q2 = F.try_divide(v1, n1), F.try_divide(v2, n2)
     se = F.sqrt(q1 + q2)
     ok = (n1 >= 2) & (n2 >= 2) & (se > 0)
     t = F.when(ok, (m1 - m2) / se)
@@ -39,8 +40,8 @@ def welch(n1: Column, m1: Column, v1: Column, n2: Column, m2: Column, v2: Column
 def pooled(n1: Column, m1: Column, v1: Column, n2: Column, m2: Column, v2: Column) -> dict:
     """t and degrees of freedom of Student's test with a pooled variance."""
     dof = n1 + n2 - 2
-    vp = ((n1 - 1) * v1 + (n2 - 1) * v2) / dof
-    se = F.sqrt(vp * (1.0 / n1 + 1.0 / n2))
+    vp = F.try_divide((n1 - 1) * v1 + (n2 - 1) * v2, dof)
+    se = F.sqrt(vp * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
     ok = (n1 >= 2) & (n2 >= 2) & (se > 0)
     return {"t": F.when(ok, (m1 - m2) / se), "dof": F.when(ok, dof.cast("double"))}
 

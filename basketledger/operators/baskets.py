@@ -166,18 +166,23 @@ def brand_pairs_unordered(enriched: DataFrame) -> DataFrame:
     )
 
 
-def one_hot_baskets(enriched: DataFrame, max_items: int = 1000) -> DataFrame:
+def one_hot_baskets(enriched: DataFrame) -> DataFrame:
     """Basket-by-brand matrix: one boolean column per brand in the data, sorted by name.
 
-    The brand list is the only thing brought to the Spark driver; it is refused beyond
-    ``max_items`` names.
+    The brand list is the only thing brought to the Spark driver, since it names the columns. A
+    brand that differs from an earlier column only in case gets a number after its name.
     """
     branded = _branded(enriched)
-    names = [r[0] for r in branded.select("brand").distinct().orderBy("brand").limit(max_items + 1).collect()]
-    if len(names) > max_items:
-        raise ValueError(f"more than {max_items} distinct brands; a dense matrix is not sensible")
+    columns, taken = {}, {"txn"}
+    for (brand,) in branded.select("brand").distinct().orderBy("brand").collect():
+        column, nth = brand, 1
+        while column.lower() in taken:
+            nth += 1
+            column = f"{brand}_{nth}"
+        taken.add(column.lower())
+        columns[brand] = column
     per_basket = enriched.groupBy("txn").agg(F.collect_set("brand").alias("items"))
-    return per_basket.select("txn", *[F.array_contains("items", n).alias(n) for n in names])
+    return per_basket.select("txn", *[F.array_contains("items", b).alias(c) for b, c in columns.items()])
 
 
 def item_baskets(enriched: DataFrame, cohort: Column | None = None) -> DataFrame:
@@ -223,7 +228,6 @@ def association_rules(itemsets: DataFrame) -> DataFrame:
     the items whose bit is set. Antecedent and consequent supports are joined back by label;
     both are frequent because every subset of a frequent set is.
     """
-    supports = itemsets.select("itemset", "support")
     splits = (
         itemsets.filter(F.col("size") >= 2)
         .select(
@@ -232,18 +236,18 @@ def association_rules(itemsets: DataFrame) -> DataFrame:
             F.explode(F.expr("sequence(1L, shiftleft(1L, size) - 2)")).alias("mask"),
         )
         .select(
-            F.array_join(F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 1)"), ",").alias("antecedent"),
-            F.array_join(F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 0)"), ",").alias("consequent"),
+            F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 1)").alias("if_items"),
+            F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 0)").alias("then_items"),
             "support",
         )
     )
-    a = supports.select(F.col("itemset").alias("antecedent"), F.col("support").alias("antecedent_support"))
-    c = supports.select(F.col("itemset").alias("consequent"), F.col("support").alias("consequent_support"))
-    rules = splits.join(a, "antecedent").join(c, "consequent")
+    a = itemsets.select(F.col("items").alias("if_items"), F.col("support").alias("antecedent_support"))
+    c = itemsets.select(F.col("items").alias("then_items"), F.col("support").alias("consequent_support"))
+    rules = splits.join(a, "if_items").join(c, "then_items")
     confidence = F.col("support") / F.col("antecedent_support")
     return rules.select(
-        "antecedent",
-        "consequent",
+        F.array_join("if_items", ",").alias("antecedent"),
+        F.array_join("then_items", ",").alias("consequent"),
         "antecedent_support",
         "consequent_support",
         "support",

@@ -45,15 +45,12 @@ def salted_lookup(
 
     The hot keys are found once, by one aggregation over the key column, and enter the plan as a
     literal set (at most ``1 / share`` values), so later uses of the result do not repeat the
-    detection. Without hot keys the lookup is a plain left join.
+    detection. Rows without a key match nothing and are spread over all buckets too.
     """
-    hot = hot_key_values(fact, key, share)
-    if not hot:
-        return fact.join(dim, key, "left")
     salts = salts or shuffle_partitions(fact.sparkSession)
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(hot_key_values(fact, key, share))
     salted_fact = fact.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0))
+        "_salt", F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0))
     )
     salted_dim = dim.withColumn(
         "_salt",

@@ -114,7 +114,7 @@ def product_popularity(lines: DataFrame, k: int = 10, rarest: bool = False) -> D
 def word_frequencies(lines: DataFrame, k: int = 20) -> DataFrame:
     """Letter-only words of product names split on single spaces, counted case-sensitively."""
     words = lines.select(F.explode(F.split(F.col("prod_name"), " ")).alias("word")).filter(
-        F.col("word").rlike("^[A-Za-z]+$")
+        F.col("word").rlike(r"\A[A-Za-z]+\z")
     )
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     return top_k(counts, k, F.col("occurrences").desc(), F.col("word").asc())
@@ -132,7 +132,8 @@ def pack_size_distribution(lines: DataFrame) -> DataFrame:
 def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
     """Counts in ``bins`` equal-width bins from the minimum to the maximum of ``col``.
 
-    Bin ``i`` covers ``[lo + (i-1) w, lo + i w)`` and the last bin also holds the maximum. The
+    Bin ``i`` covers ``[lo + (i-1) w, lo + i w)`` and the last bin also holds the maximum. If all
+    values are equal, they are in the first bin. The
     values are first reduced to one row per distinct value; the bounds are a one-row aggregate
     of those, attached by a broadcast join on a constant key (its size is one row by
     construction), so every later expression reads them as plain columns.
@@ -145,14 +146,14 @@ def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
     )
     lo, width = F.col("lo"), F.col("width")
     x = F.col(col).cast("double")
-    guess = F.when(width > 0, F.floor((x - lo) / width) + 1).otherwise(F.lit(1))
+    guess = F.floor(F.try_divide(x - lo, width)) + 1
     # Correct a floating-point guess against the exact edges it must fall between.
     guess = F.when(guess > 1, F.when(x < lo + (guess - 1) * width, guess - 1).otherwise(guess)).otherwise(guess)
     guess = F.when((guess < bins) & (x >= lo + guess * width), guess + 1).otherwise(guess)
     binned = (
         v.withColumn("one", F.lit(1))
         .join(bounds, "one")
-        .select(F.least(F.greatest(guess, F.lit(1)), F.lit(bins)).cast("int").alias("bin"), "n")
+        .select(F.when(width > 0, F.least(F.greatest(guess, F.lit(1)), F.lit(bins))).otherwise(1).cast("int").alias("bin"), "n")
     )
     counts = binned.groupBy("bin").agg(F.sum("n").alias("lines"))
     edges = (

@@ -147,6 +147,10 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
         return F.when(number == F.floor(number), number.try_cast(dtype))
     if isinstance(dtype, T.StringType):
         return raw
+    if isinstance(dtype, T.DecimalType):
+        # Cells hold binary fractions, so 3.45 may read 3.4500000000000002; 3.456 does not fit.
+        number = raw.try_cast("decimal(38,10)")
+        return F.when(F.abs(number - F.round(number, dtype.scale)) < 1e-7, F.round(number, dtype.scale).try_cast(dtype))
     return raw.try_cast(dtype)
 
 

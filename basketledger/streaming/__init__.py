@@ -52,10 +52,11 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batc
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    if name.endswith(".parquet") and "*" not in name:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if "*" not in path and files.exists(target) and files.getFileStatus(target).isFile():
+        path, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
-        path = folder
     return reader.parquet(path)
 
 

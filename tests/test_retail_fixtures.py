@@ -89,3 +89,13 @@ def test_itemsets_and_rules(enriched):
 def test_pack_size_comparison_reference_rest(enriched):
     r = segments.pack_size_comparison(enriched).first()
     assert (r.mean_target, r.mean_rest) == (165.0, 265.0)
+
+
+def test_histogram_of_one_value_fills_the_first_bin(spark):
+    rows = retail.histogram(spark.createDataFrame([(175,)] * 4, "size int"), "size", 5).collect()
+    assert {r.bin: r.lines for r in rows} == {1: 4, 2: 0, 3: 0, 4: 0, 5: 0}
+
+
+def test_words_with_a_line_break_are_not_counted(spark):
+    rows = retail.word_frequencies(spark.createDataFrame([("abc abc\n d1",)], "prod_name string")).collect()
+    assert [(r.word, r.occurrences) for r in rows] == [("abc", 1)]

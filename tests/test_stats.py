@@ -63,3 +63,12 @@ def _p_by_simpson(t, dof, steps=4000):
 def test_p_value_matches_integration(spark, t, dof):
     p = spark.range(1).select(t_two_sided_p(F.lit(t), F.lit(dof)).alias("p")).first().p
     assert math.isclose(p, _p_by_simpson(t, dof), abs_tol=1e-8)
+
+
+def test_tests_of_small_or_even_groups_are_null(spark):
+    rows = spark.createDataFrame(
+        [(0, None, None), (1, 2.0, None), (3, 2.0, 0.0)], "n long, m double, v double"
+    )
+    for kind in (welch, pooled):
+        test = kind(F.col("n"), F.col("m"), F.col("v"), F.lit(3), F.lit(2.0), F.lit(0.0))
+        assert [tuple(r) for r in rows.select(*result_columns(test)).collect()] == [(None,) * 4] * 3
