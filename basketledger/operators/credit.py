@@ -30,6 +30,8 @@ from basketledger.sources.schemas import CONTRACT_KEY, CONTRACT_REQUIRED, CREDIT
 
 DEFAULT_START = dt.date(2018, 1, 1)
 DEFAULT_AS_OF = dt.date(2020, 4, 30)
+# First month end of the arrears history.
+HISTORY_START = dt.date(2018, 1, 31)
 # Terms that receive a schedule under the statement semantics.
 SCHEDULED_TERMS = (6, 12)
 # The statement ledger lists at most this many months after the purchase month.
@@ -65,11 +67,13 @@ def contract_variants(raw: DataFrame) -> DataFrame:
     (how many distinct rows share their key).
 
     Copies collapse in a map-side aggregation before any shuffle, so a row repeated millions of
-    times costs one row per task; the per-key variant count is then a window over the (already
-    distinct) rows of a key, which reads the table once instead of joining it with itself.
+    times costs one row per task. Variants are counted per key and joined back, which lets adaptive
+    execution split a key that holds very many of them.
     """
     rows = raw.groupBy(*CONTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return rows.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy(*CONTRACT_KEY)))
+    counts = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in CONTRACT_KEY]).agg(F.count(F.lit(1)).alias("variants"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in CONTRACT_KEY]
+    return rows.join(counts, same_key).select(*CONTRACT_COLUMNS, "copies", "variants")
 
 
 def classify_contracts(raw: DataFrame) -> DataFrame:
@@ -100,7 +104,24 @@ def conform_contracts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def accepted_contracts(raw: DataFrame) -> DataFrame:
-    return conform_contracts(raw)[0]
+    """The accepted half of :func:`conform_contracts`, from one aggregation per key.
+
+    The rows of a key are equal if every column has one value in all of them, so minimum, maximum
+    and number of values suffice; they combine map-side, whatever the number of rows of a key.
+    """
+    values = [c for c in CONTRACT_COLUMNS if c not in CONTRACT_KEY]
+    per_key = raw.groupBy(*CONTRACT_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.min(c).alias(c) for c in values],
+        *[F.max(c).alias(f"_max_{c}") for c in values],
+        *[F.count(c).alias(f"_filled_{c}") for c in values],
+    )
+    constant = [
+        F.col(c).eqNullSafe(F.col(f"_max_{c}")) & ((F.col(f"_filled_{c}") == 0) | (F.col(f"_filled_{c}") == F.col("_rows")))
+        for c in values
+    ]
+    present = [F.col(c).isNotNull() for c in CONTRACT_REQUIRED]
+    return per_key.filter(reduce(lambda a, b: a & b, constant + present)).select(*CONTRACT_COLUMNS)
 
 
 def conflicting_contracts(raw: DataFrame) -> DataFrame:
@@ -420,13 +441,16 @@ def reconcile_payments(
     contracts: DataFrame, payments: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """Each due month in ``start..as_of`` with its distinct payments, or one row flagged as a
-    missed month (``delay_months = 1``) when no payment is dated in it."""
+    missed month (``delay_months = 1``) when no payment is dated in it. Equal payments collapse
+    before they meet the schedule, which holds each contract once."""
     sched = due_schedule(contracts).filter(F.col("due_date").between(as_date(start), as_date(as_of)))
     pays = (
         payments.filter(F.col("date_payment").isNotNull())
-        .select(*CONTRACT_KEY, month_start(F.col("date_payment")).alias("due_date"), "date_payment", "payment")
+        .select(*CONTRACT_KEY, "date_payment", "payment")
+        .distinct()
+        .withColumn("due_date", month_start(F.col("date_payment")))
     )
-    rows = sched.join(pays, [*CONTRACT_KEY, "due_date"], "left").distinct()
+    rows = sched.join(pays, [*CONTRACT_KEY, "due_date"], "left")
     return rows.select(
         "code",
         *CONTRACT_KEY,
@@ -629,3 +653,100 @@ def debt_report_corrected(
 ) -> DataFrame:
     """Debt-ageing report with the statement quirks repaired; no value is NULL."""
     return ageing_report(contract_exposure_corrected(contracts, payments, start, as_of))
+
+
+# --------------------------------------------------------------------------------------------
+# History: arrears per purchase month, and the day each instalment was paid off
+# --------------------------------------------------------------------------------------------
+
+
+def vintage_arrears(contracts: DataFrame, payments: DataFrame, first=HISTORY_START, last=DEFAULT_AS_OF) -> DataFrame:
+    """What the contracts of each purchase month owed, had paid and were behind with at every
+    month end from the month of ``first`` to the month of ``last``.
+
+    Payments reach the contracts as one amount per month, those before ``first`` joined into its
+    month, so a contract never carries more entries than there are month ends. Arrears are floored
+    at zero per contract before they are added up.
+    """
+    start, end = month_index(as_date(first)), month_index(as_date(last))
+    paid = (
+        payments.filter(F.col("payment").isNotNull() & (F.col("date_payment") <= F.last_day(as_date(last))))
+        .groupBy(*CONTRACT_KEY, F.greatest(month_index(F.col("date_payment")), start).alias("month"))
+        .agg(F.sum("payment").alias("amount"))
+        .groupBy(*CONTRACT_KEY)
+        .agg(F.collect_list(F.struct("month", "amount")).alias("by_month"))
+    )
+    bought = month_index(F.col("date_purch"))
+    reported = (
+        _valid_for_corrected(contracts)
+        .filter(bought <= end)
+        .join(paid, CONTRACT_KEY, "left")
+        .select("*", F.explode(F.sequence(F.greatest(bought, start), end)).alias("reported"))
+    )
+    until_then = F.aggregate(
+        F.filter("by_month", lambda p: p["month"] <= F.col("reported")),
+        F.lit(0).cast("bigint"),
+        lambda total, p: total + p["amount"],
+    )
+    months_on = (F.col("reported") - bought).cast("int")
+    rows = reported.select(
+        month_start(F.col("date_purch")).alias("purchase_month"),
+        F.last_day(F.add_months(month_start(F.col("date_purch")), months_on)).alias("month_end"),
+        (F.col("inst").cast("bigint") * F.least(months_on + 1, F.col("qu_inst"))).alias("due"),
+        F.coalesce(until_then, F.lit(0)).cast("bigint").alias("paid"),
+    ).withColumn("arrears", F.greatest(F.col("due") - F.col("paid"), F.lit(0).cast("bigint")))
+    return (
+        rows.groupBy("purchase_month", "month_end")
+        .agg(
+            F.count(F.lit(1)).alias("contracts"),
+            F.sum("due").alias("due"),
+            F.sum("paid").alias("paid"),
+            F.sum("arrears").alias("arrears"),
+            F.count_if(F.col("arrears") > 0).alias("in_arrears"),
+        )
+        .withColumn("collected", F.when(F.col("due") != 0, F.col("paid") / F.col("due")))
+    )
+
+
+def instalment_settlement(contracts: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The day each instalment was paid off when payments go to the oldest instalment first.
+
+    Payments become one amount per contract and day before they meet the contracts. A running
+    total then tells how many instalments are covered by the end of each day; only the days that
+    cover more than any day before are kept, at most one per instalment.
+    """
+    c = contracts.filter((F.col("qu_inst") >= 1) & (F.col("inst") > 0) & F.col("date_purch").isNotNull())
+    days = (
+        payments.filter(F.col("payment").isNotNull() & (F.col("date_payment") <= as_date(as_of)))
+        .groupBy(*CONTRACT_KEY, "date_payment")
+        .agg(F.sum("payment").alias("amount"))
+    )
+    in_order = Window.partitionBy(*CONTRACT_KEY).orderBy("date_payment")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    columns = [*CONTRACT_KEY, "qu_inst", "inst", "date_purch"]
+    covered = (
+        c.select(*columns)
+        .join(days, CONTRACT_KEY, "left")
+        .withColumn("covered", F.floor(F.sum("amount").over(so_far) / F.col("inst")))
+        .withColumn("before", F.greatest(F.max("covered").over(earlier), F.lit(0)))
+    )
+    step = F.when(F.col("covered") > F.col("before"), F.struct("covered", "date_payment"))
+    steps = covered.groupBy(*columns).agg(F.collect_list(step).alias("steps"))
+    rows = steps.select("*", F.explode(F.sequence(F.lit(1), F.col("qu_inst"))).alias("instalment")).select(
+        *CONTRACT_KEY,
+        "instalment",
+        F.add_months(month_start(F.col("date_purch")), F.col("instalment") - 1).alias("due_month"),
+        F.array_min(
+            F.transform(F.filter("steps", lambda s: s["covered"] >= F.col("instalment")), lambda s: s["date_payment"])
+        ).alias("settled_on"),
+    )
+    late = month_diff(F.col("due_month"), F.coalesce(F.col("settled_on"), as_date(as_of)))
+    return rows.select(
+        "*",
+        F.greatest(late, F.lit(0)).alias("months_late"),
+        F.when(F.col("settled_on").isNotNull(), "settled")
+        .when(F.col("due_month") <= as_date(as_of), "overdue")
+        .otherwise("open")
+        .alias("status"),
+    )

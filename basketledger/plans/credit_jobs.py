@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketledger.operators import credit
-from basketledger.operators.credit import DEFAULT_AS_OF, DEFAULT_START
+from basketledger.operators.credit import DEFAULT_AS_OF, DEFAULT_START, HISTORY_START
 from basketledger.operators.profiling import null_counts
 from basketledger.session import run_dir
 from basketledger.sources.schemas import CREDIT_CONTRACTS, CREDIT_PAYMENTS
@@ -127,6 +127,24 @@ def debt_report_corrected(spark: SparkSession, folder: str, start=DEFAULT_START,
     return credit.debt_report_corrected(_contracts(spark, folder), _payments(spark, folder), start, as_of)
 
 
+def vintage_arrears(
+    spark: SparkSession, folder: str, first=HISTORY_START, last=DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Write the arrears history, one partition per month end, and return the whole table.
+
+    With an earlier run's ``out_dir``, only the month ends from ``first`` to ``last`` are replaced.
+    """
+    path = f"{out_dir or run_dir(spark, 'vintage_arrears')}/vintage_arrears"
+    history = credit.vintage_arrears(_contracts(spark, folder), _payments(spark, folder), first, last)
+    writer = history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("month_end").parquet(path)
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+
+
+def instalment_settlement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return credit.instalment_settlement(_contracts(spark, folder), _payments(spark, folder), as_of)
+
+
 def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
     return credit.orphan_payments(_payments(spark, folder), _raw(spark, folder))
 
