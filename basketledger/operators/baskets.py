@@ -195,12 +195,12 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     """Every brand set whose share of baskets is at least ``min_support``.
 
     ``baskets`` holds one row per basket with an ``items`` array of distinct items; empty baskets
-    count in the denominator. Mining runs on the non-empty baskets with Spark's parallel
+    count in the denominator. They are read more than once, so pass a landed table. Mining runs on the non-empty baskets with Spark's parallel
     FP-Growth, and the exact threshold is re-applied on ``freq / n``.
     """
-    n = baskets.count()
-    nonempty = baskets.filter(F.size("items") > 0).select("items").cache()
-    m = nonempty.count()
+    filled = F.size("items") > 0
+    n, m = baskets.agg(F.count(F.lit(1)), F.count_if(filled)).first()
+    nonempty = baskets.filter(filled).select("items")
     schema = "items array<string>, freq bigint"
     if m == 0 or n == 0:
         found = baskets.sparkSession.createDataFrame([], schema)
@@ -261,3 +261,22 @@ def association_rules(itemsets: DataFrame) -> DataFrame:
 def top_rules(rules: DataFrame, k: int = 10, min_confidence: float = 0.2) -> DataFrame:
     kept = rules.filter(F.col("confidence") >= min_confidence)
     return top_k(kept, k, F.col("confidence").desc(), F.col("antecedent").asc(), F.col("consequent").asc())
+
+
+def card_brand_offers(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each card, the brand it has not bought that the most confident rule suggests.
+
+    ``rules`` has one brand on each side. Each card is one row with its set of brands, combined
+    map-side, before it meets the rules; ties go to the smallest brand, then the smallest reason.
+    """
+    own = _branded(lines).filter(F.col("card").isNotNull()).groupBy("card").agg(F.collect_set("brand").alias("own"))
+    reasons = rules.select(F.col("antecedent").alias("because_of"), F.col("consequent").alias("brand"), "confidence")
+    offers = (
+        own.select("card", "own", F.explode("own").alias("because_of"))
+        .join(reasons, "because_of")
+        .filter(~F.array_contains("own", F.col("brand")))
+    )
+    first = F.struct((-F.round("confidence", 9)).alias("order"), "brand", "because_of", "confidence")
+    return offers.groupBy("card").agg(F.min(first).alias("best")).select(
+        "card", "best.brand", "best.because_of", "best.confidence"
+    )

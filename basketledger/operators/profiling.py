@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketledger.session import run_dir
+from basketledger.sources.tables import land
+
 
 def _long(row: DataFrame, names: list[str], value_name: str) -> DataFrame:
     """One-row frame of per-column figures to ``(column_name, <value_name>)`` rows."""
@@ -90,6 +93,8 @@ def exact_quantiles(long_values: DataFrame, probs: list[float]) -> DataFrame:
         ]
     )
     running = ranged.select("column_name", "value", "w", "pid").mapInPandas(_running_counts(out_schema), out_schema)
+    # Ranks and partition totals must come from the same range partitioning, so it is landed once.
+    running = land(running, f"{run_dir(long_values.sparkSession, 'quantiles')}/running_counts")
     part_totals = running.groupBy("column_name", "pid").agg(F.max("cum").alias("part_total"))
     before = F.coalesce(
         F.sum("part_total").over(

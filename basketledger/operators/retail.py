@@ -208,3 +208,34 @@ def enrich_transactions(lines: DataFrame, segments: DataFrame, hot_share: float
 def line_preview(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` first lines in file order (smallest ``line_seq``)."""
     return lines.orderBy("line_seq").limit(n)
+
+
+def branded_lines(lines: DataFrame) -> DataFrame:
+    """Till lines with their brand, all that basket analyses across segments need."""
+    return lines.select("line_seq", "card", "txn", brand(F.col("prod_name")).alias("brand"))
+
+
+def store_daily_baskets(lines: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Distinct baskets and cleaned lines per store and day over ``start..end``.
+
+    Every store of the raw lines has a row for every day, so closed days and gaps show as 0.
+    """
+    counts = (
+        clean_transactions(lines)
+        .filter(F.col("sale_date").between(as_date(start), as_date(end)))
+        .groupBy("store_nbr", "sale_date")
+        .agg(F.count_distinct("txn").alias("baskets"), F.count(F.lit(1)).alias("lines"))
+    )
+    days = F.explode(F.sequence(as_date(start), as_date(end))).alias("sale_date")
+    return (
+        lines.select("store_nbr")
+        .distinct()
+        .select("store_nbr", days)
+        .join(counts, ["store_nbr", "sale_date"], "left")
+        .select(
+            "store_nbr",
+            "sale_date",
+            F.coalesce("baskets", F.lit(0)).alias("baskets"),
+            F.coalesce("lines", F.lit(0)).alias("lines"),
+        )
+    )

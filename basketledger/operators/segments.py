@@ -12,8 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketledger.functions.dates import as_date, month_diff, month_start
 from basketledger.functions.stats import pooled, verdict_columns, welch
-from basketledger.operators.retail import top_k
+from basketledger.operators.retail import YEAR_END, YEAR_START, top_k
 
 SEGMENT = ["lifestage", "tier"]
 TARGET_LIFESTAGE = "YOUNG SINGLES/COUPLES"
@@ -130,12 +131,12 @@ def price_tests(enriched: DataFrame, alpha: float = 0.05) -> DataFrame:
         *_moments("sing", x, singles),
         F.count_if(budget & singles).alias("overlap"),
     )
-    rows = [
-        moments.select(*_test_row("mainstream_vs_rest", "welch", "ms", "rest", None)),
-        moments.select(*_test_row("mainstream_vs_premium", "pooled", "ms", "prem", None)),
-        moments.select(*_test_row("budget_vs_singles", "pooled", "bud", "sing", F.col("overlap"))),
-    ]
-    out = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    tests = F.array(
+        F.struct(*_test_row("mainstream_vs_rest", "welch", "ms", "rest", None)),
+        F.struct(*_test_row("mainstream_vs_premium", "pooled", "ms", "prem", None)),
+        F.struct(*_test_row("budget_vs_singles", "pooled", "bud", "sing", F.col("overlap"))),
+    )
+    out = moments.select(F.inline(tests))
     if alpha != 0.05:
         out = out.withColumn("significant", F.col("p_value") < alpha)
     return out
@@ -166,7 +167,7 @@ def pack_size_density(enriched: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density of pack size per cohort (target and rest), Scott's bandwidth.
 
     Values are reduced to ``(cohort, value, weight)`` first, so the kernel sum costs distinct
-    values times grid points. The grid (``points`` rows per cohort) is generated from the
+    values times grid points and the moments come from the same few rows. The grid (``points`` rows per cohort) is generated from the
     cohort's moments and broadcast by its fixed size.
     """
     cohort = F.when(is_target(), "target").when(_rest_by_reference(), "rest")
@@ -176,11 +177,12 @@ def pack_size_density(enriched: DataFrame, points: int = 200) -> DataFrame:
         .filter(F.col("cohort").isNotNull())
     )
     weights = values.groupBy("cohort", "v").agg(F.count(F.lit(1)).alias("w"))
+    n, total, squares = F.sum("w"), F.sum(F.col("w") * F.col("v")), F.sum(F.col("w") * F.col("v") * F.col("v"))
     stats = (
-        values.groupBy("cohort")
+        weights.groupBy("cohort")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.stddev_samp("v").alias("sd"),
+            n.alias("n"),
+            F.sqrt(F.greatest(F.try_divide(squares - total * total / n, n - 1), F.lit(0.0))).alias("sd"),
             F.min("v").alias("lo"),
             F.max("v").alias("hi"),
         )
@@ -260,3 +262,40 @@ def brand_affinity(enriched: DataFrame, k: int = 10) -> DataFrame:
         )
     )
     return top_k(shares, k, F.col("affinity").desc(), F.col("brand").asc())
+
+
+def segment_retention(enriched: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Card holders of each segment who buy again in the months after their first purchase.
+
+    The lines shrink to one short set of months per card, combined map-side, so a card holding
+    very many lines costs no more than any other.
+    """
+    month = month_diff(as_date(start), F.col("sale_date"))
+    cards = (
+        _segmented(enriched)
+        .filter(F.col("card").isNotNull() & F.col("sale_date").between(as_date(start), as_date(end)))
+        .groupBy(*SEGMENT, "card")
+        .agg(F.collect_set(month).alias("months"))
+    )
+    active = (
+        cards.select(*SEGMENT, F.array_min("months").alias("first"), F.explode("months").alias("month"))
+        .groupBy(*SEGMENT, "first", (F.col("month") - F.col("first")).alias("month_no"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    cohorts = active.groupBy(*SEGMENT, "first").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_no", "active"))).alias("active")
+    )
+    last = month_diff(as_date(start), as_date(end))
+    return cohorts.select(
+        *SEGMENT,
+        F.add_months(month_start(as_date(start)), F.col("first")).alias("first_month"),
+        F.explode(F.sequence(F.lit(0), last - F.col("first"))).alias("month_no"),
+        F.try_element_at("active", F.lit(0)).alias("cards"),
+        "active",
+    ).select(
+        *SEGMENT,
+        "first_month",
+        "month_no",
+        "cards",
+        F.coalesce(F.try_element_at("active", F.col("month_no")), F.lit(0)).alias("active"),
+    ).withColumn("retention", F.col("active") / F.col("cards"))

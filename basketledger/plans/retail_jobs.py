@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketledger.operators import baskets, profiling, retail, segments
+from basketledger.operators import baskets, profiling, retail, segments, stores
 from basketledger.session import run_dir
 from basketledger.sources.csv import read_csv, write_csv
-from basketledger.sources.schemas import ENRICHED_LINES
+from basketledger.sources.schemas import BASKET_LINES, ENRICHED_LINES
 from basketledger.sources.tables import land, read_table
+from basketledger.sources.workbook import data_rows, incomplete_headers, split_typed, typed_workbook_rows
 
 # Minimum supports of the basket mining: target-segment sets, target-segment rules, all baskets.
 SEGMENT_SET_SUPPORT = 0.001
@@ -39,6 +40,10 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
     return retail.enrich_transactions(_lines(spark, folder), _segments(spark, folder))
 
 
+def _branded(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.branded_lines(_lines(spark, folder))
+
+
 # ---------------------------------------------------------------------------------------------
 # Ingest, cleaning and export
 # ---------------------------------------------------------------------------------------------
@@ -59,6 +64,23 @@ def retail_ingest(spark: SparkSession, folder: str, out_dir: str | None = None)
     return land(retail.with_sale_date(lines), f"{out_dir}/basket_lines")
 
 
+def import_till_workbooks(spark: SparkSession, workbooks: str, out_dir: str | None = None) -> DataFrame:
+    """Import every till-line workbook of the folder ``workbooks`` without losing a row.
+
+    Lands the sound rows (``basket_lines``), the rejected rows with their file, row, faulty columns
+    and original text (``rejected_lines``), and the workbooks whose header lacks a declared column
+    (``incomplete_headers``). Returns all rows; ``rejected`` names the faulty columns of a row and is
+    NULL for a sound one.
+    """
+    out_dir = out_dir or run_dir(spark, "till_workbooks")
+    typed = land(typed_workbook_rows(spark, workbooks, BASKET_LINES), f"{out_dir}/typed_lines")
+    land(split_typed(typed, BASKET_LINES)[0], f"{out_dir}/basket_lines")
+    land(data_rows(typed).filter(F.size("bad") > 0), f"{out_dir}/rejected_lines")
+    land(incomplete_headers(typed), f"{out_dir}/incomplete_headers")
+    rejected = F.when(F.size("bad") > 0, F.array_join("bad.column_name", ","))
+    return data_rows(typed).select(*BASKET_LINES.names, rejected.alias("rejected"))
+
+
 def clean_transactions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Land the cleaned lines (no salsa, no bulk buyer, dated) and return them."""
     out_dir = out_dir or run_dir(spark, "clean_transactions")
@@ -122,6 +144,16 @@ def daily_baskets(spark: SparkSession, folder: str, start=retail.YEAR_START, end
     return retail.daily_baskets(retail.clean_transactions(_lines(spark, folder)), start, end)
 
 
+def store_daily_baskets(spark: SparkSession, folder: str, start=retail.YEAR_START, end=retail.YEAR_END) -> DataFrame:
+    return retail.store_daily_baskets(_lines(spark, folder), start, end)
+
+
+def control_stores(spark: SparkSession, folder: str, start=retail.YEAR_START, end=retail.YEAR_END) -> DataFrame:
+    """The best control of every store for judging a sales trial."""
+    histories = stores.sales_histories(retail.clean_transactions(_lines(spark, folder)), start, end)
+    return stores.control_stores(land(histories, f"{run_dir(spark, 'control_stores')}/histories"))
+
+
 def pack_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return retail.pack_size_distribution(_lines(spark, folder))
 
@@ -211,6 +243,10 @@ def segment_units_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment_units_per_customer(enriched(spark, folder))
 
 
+def segment_retention(spark: SparkSession, folder: str, start=retail.YEAR_START, end=retail.YEAR_END) -> DataFrame:
+    return segments.segment_retention(enriched(spark, folder), start, end)
+
+
 def approx_segment_customers(spark: SparkSession, folder: str) -> DataFrame:
     return segments.approx_segment_customers(enriched(spark, folder))
 
@@ -249,31 +285,34 @@ def brand_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def basket_breadth(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.basket_breadth(enriched(spark, folder))
+    return baskets.basket_breadth(_branded(spark, folder))
 
 
 def basket_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.basket_lists(enriched(spark, folder))
+    return baskets.basket_lists(_branded(spark, folder))
 
 
 def one_hot_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.one_hot_baskets(enriched(spark, folder))
+    return baskets.one_hot_baskets(_branded(spark, folder))
 
 
 def brand_pairs(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return baskets.brand_pairs(enriched(spark, folder), k, basket_rows=_lines(spark, folder))
+    return baskets.brand_pairs(_branded(spark, folder), k, basket_rows=_lines(spark, folder))
 
 
 def brand_pairs_unordered(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.brand_pairs_unordered(enriched(spark, folder))
+    return baskets.brand_pairs_unordered(_branded(spark, folder))
 
 
-def _target_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.item_baskets(enriched(spark, folder), segments.is_target())
+def _frequent_sets(spark: SparkSession, lines: DataFrame, min_support: float, cohort: Column | None = None) -> DataFrame:
+    """Frequent brand sets; the baskets and the sets are landed, since both are read repeatedly."""
+    out_dir = run_dir(spark, "itemsets")
+    sold = land(baskets.item_baskets(lines, cohort), f"{out_dir}/baskets")
+    return land(baskets.frequent_itemsets(sold, min_support), f"{out_dir}/itemsets")
 
 
 def segment_itemsets(spark: SparkSession, folder: str, min_support: float = SEGMENT_SET_SUPPORT) -> DataFrame:
-    return baskets.frequent_itemsets(_target_baskets(spark, folder), min_support).drop("items")
+    return _frequent_sets(spark, enriched(spark, folder), min_support, segments.is_target()).drop("items")
 
 
 def segment_rules(
@@ -283,21 +322,31 @@ def segment_rules(
     min_confidence: float = SEGMENT_RULE_CONFIDENCE,
     k: int = 10,
 ) -> DataFrame:
-    sets = baskets.frequent_itemsets(_target_baskets(spark, folder), min_support)
+    sets = _frequent_sets(spark, enriched(spark, folder), min_support, segments.is_target())
     return baskets.top_rules(baskets.association_rules(sets), k, min_confidence)
 
 
 def market_itemsets(spark: SparkSession, folder: str, min_support: float = MARKET_SET_SUPPORT) -> DataFrame:
-    return baskets.frequent_itemsets(baskets.item_baskets(enriched(spark, folder)), min_support).drop("items")
+    return _frequent_sets(spark, _branded(spark, folder), min_support).drop("items")
 
 
 def market_rules(
     spark: SparkSession, folder: str, min_support: float = MARKET_SET_SUPPORT, min_lift: float = MARKET_RULE_LIFT
 ) -> DataFrame:
-    sets = baskets.frequent_itemsets(baskets.item_baskets(enriched(spark, folder)), min_support)
+    sets = _frequent_sets(spark, _branded(spark, folder), min_support)
     return baskets.association_rules(sets).filter(F.col("lift") >= min_lift)
 
 
+def card_brand_offers(
+    spark: SparkSession, folder: str, min_support: float = MARKET_SET_SUPPORT, min_lift: float = MARKET_RULE_LIFT
+) -> DataFrame:
+    """A mailing list: for each card, the brand to offer by the market's rules between two brands."""
+    lines = _branded(spark, folder)
+    pairs = _frequent_sets(spark, lines, min_support).filter(F.col("size") <= 2)
+    rules = baskets.association_rules(pairs).filter(F.col("lift") >= min_lift)
+    return baskets.card_brand_offers(lines, rules)
+
+
 # ---------------------------------------------------------------------------------------------
 # The whole study
 # ---------------------------------------------------------------------------------------------
@@ -323,8 +372,8 @@ def retail_analysis_job(
         csv_job = pool.submit(write_csv, enr, f"{out_dir}/enriched_csv")
         clean = clean_job.result()
         csv_job.result()
-    target = baskets.item_baskets(enr, segments.is_target())
-    everyone = baskets.item_baskets(enr)
+    target = land(baskets.item_baskets(enr, segments.is_target()), f"{out_dir}/target_baskets")
+    everyone = land(baskets.item_baskets(enr), f"{out_dir}/all_baskets")
     market_sets = land(baskets.frequent_itemsets(everyone, MARKET_SET_SUPPORT), f"{out_dir}/market_itemsets")
     results = {
         "daily_transactions": retail.daily_transactions(clean),

@@ -3,8 +3,9 @@
 Spark has no workbook source. The files are listed and loaded with the ``binaryFile`` source;
 each file is decoded on an executor (``mapInPandas``) into the raw text of its first sheet's
 cells, matched to the declared columns by the header row. Typing then happens in Spark with
-``try_cast``: a cell that does not fit its declared type is routed to a quarantine, never turned
-into a NULL or a zero. A workbook cannot be split, so parallelism follows the number of files.
+``try_cast``: a row with a cell that does not fit its declared type, or from a workbook whose header
+lacks a declared column, is routed to a quarantine. A workbook cannot be split, so parallelism
+follows the number of files.
 """
 
 from __future__ import annotations
@@ -99,39 +100,47 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
 
 
 def _decoder(names: list[str]):
+    columns = ["source_file", "source_row", "absent"] + names
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 out: list[list] = []
                 header: dict[str, int] | None = None
+                absent = names
                 for row_number, cells in sheet_rows(bytes(content)):
                     if header is None:
                         header = {cells[i]: i for i in cells}
-                        continue
-                    if not cells:
-                        continue
-                    out.append([path, row_number] + [cells.get(header[n]) if n in header else None for n in names])
+                        absent = [n for n in names if n not in header]
+                    elif cells:
+                        out.append([path, row_number, absent] + [cells.get(header.get(n)) for n in names])
+                if absent:
+                    out.append([path, None, absent] + [None] * len(names))
                 if out:
-                    yield pd.DataFrame(out, columns=["source_file", "source_row"] + names)
+                    yield pd.DataFrame(out, columns=columns).astype({"source_row": "Int64"})
 
     return decode
 
 
 def raw_workbook_cells(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     """Raw cell text of the first sheet of every ``*.xlsx`` file in ``folder``, one row per data
-    row, with the columns named by the header row."""
+    row, with the columns named by the header row.
+
+    ``absent`` lists the columns that the header lacks. A workbook that lacks any also has one row
+    without a ``source_row``, so it shows even if it holds no data.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
         .load(folder)
         .select("path", "content")
     )
-    # Small workbooks would otherwise share one task (the source packs files up to the split
-    # size). Round-robin spreads them evenly over one partition per core, so no two files share a
-    # task until there are more files than cores; hashing the path would leave many tasks empty.
-    files = files.repartition(spark.sparkContext.defaultParallelism)
     schema = T.StructType(
-        [T.StructField("source_file", T.StringType()), T.StructField("source_row", T.LongType())]
+        [
+            T.StructField("source_file", T.StringType()),
+            T.StructField("source_row", T.LongType()),
+            T.StructField("absent", T.ArrayType(T.StringType())),
+        ]
         + [T.StructField(n, T.StringType()) for n in names]
     )
     return files.mapInPandas(_decoder(names), schema)
@@ -150,33 +159,43 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DecimalType):
         # Cells hold binary fractions, so 3.45 may read 3.4500000000000002; 3.456 does not fit.
         number = raw.try_cast("decimal(38,10)")
-        return F.when(F.abs(number - F.round(number, dtype.scale)) < 1e-7, F.round(number, dtype.scale).try_cast(dtype))
+        return F.when(F.abs(number - F.round(number, dtype.scale)) <= 1e-6, F.round(number, dtype.scale).try_cast(dtype))
     return raw.try_cast(dtype)
 
 
 def typed_workbook_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Every data row of every workbook in ``folder`` with the declared columns typed, its source
-    file and row, and ``bad``: the cells (column and text) that did not fit their type."""
-    names = [f.name for f in schema.fields]
-    raw = raw_workbook_cells(spark, folder, names)
+    file and row, and ``bad``: the columns (with the cell's text) that did not fit their type or that
+    the header lacks. Workbooks with such a header have one more row, without a ``source_row``."""
+    raw = raw_workbook_cells(spark, folder, [f.name for f in schema.fields])
+
+    def fault(f: T.StructField) -> Column:
+        unfit = F.col(f.name).isNotNull() & _typed(F.col(f.name), f.dataType).isNull()
+        entry = F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("cell"))
+        return F.when(unfit | F.array_contains("absent", f.name), entry)
+
     return raw.select(
         "source_file",
         "source_row",
         *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
-        F.array_compact(
-            F.array(
-                *[
-                    F.when(F.col(f.name).isNotNull() & _typed(F.col(f.name), f.dataType).isNull(),
-                           F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("cell")))
-                    for f in schema.fields
-                ]
-            )
-        ).alias("bad"),
+        F.array_compact(F.array(*[fault(f) for f in schema.fields])).alias("bad"),
+    )
+
+
+def data_rows(typed: DataFrame) -> DataFrame:
+    return typed.filter(F.col("source_row").isNotNull())
+
+
+def incomplete_headers(typed: DataFrame) -> DataFrame:
+    """Workbooks whose header lacks declared columns, with the names of those columns."""
+    return typed.filter(F.col("source_row").isNull()).select(
+        "source_file", F.col("bad.column_name").alias("missing_columns")
     )
 
 
 def split_typed(typed: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Rows whose every filled cell fits (with the declared schema) and the failing cells."""
+    """Rows without a fault (with the declared schema) and the failing cells of the others."""
+    typed = data_rows(typed)
     rows = typed.filter(F.size("bad") == 0).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     quarantine = typed.filter(F.size("bad") > 0).select(
         "source_file", "source_row", F.explode("bad").alias("b")
@@ -189,7 +208,7 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> tu
 
     Returns ``(rows, quarantine)``: ``rows`` has the declared ``schema`` and holds the data rows
     whose every filled cell fits its type (empty cells become NULL); ``quarantine`` lists each
-    failing cell with its file, row, column and text. Land :func:`typed_workbook_rows` first when
+    failing cell with its file, row, column and text (none if the header lacks the column). Land :func:`typed_workbook_rows` first when
     both are needed, so each workbook is decoded once.
     """
     return split_typed(typed_workbook_rows(spark, folder, schema), schema)

@@ -15,8 +15,7 @@ from basketledger.plans import credit_jobs, retail_jobs, stream_jobs
 SQL_DIR = Path(__file__).resolve().parent.parent / "basketledger" / "plans" / "sql"
 TABLES = ["basket_lines", "loyalty_segments", "credit_contracts", "credit_payments", "contract_buyers",
           "merchants", "handsets", "handset_brands", "handset_colours"]
-# Queries whose stand-in input (workbooks) is prepared outside the library are checked elsewhere.
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in {"workbook_read", "debt_report_from_workbooks"})
+NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def job(name):

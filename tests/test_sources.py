@@ -6,6 +6,7 @@ import os
 import zipfile
 from decimal import Decimal
 
+from basketledger.plans.retail_jobs import import_till_workbooks
 from basketledger.sources.csv import read_csv, write_csv
 from basketledger.sources.schemas import BASKET_LINES, ENRICHED_LINES
 from basketledger.sources import workbook
@@ -97,3 +98,29 @@ def test_sheet_rows_cell_forms():
         zf.writestr("xl/sharedStrings.xml", sst)
     rows = list(workbook.sheet_rows(buf.getvalue()))
     assert rows == [(1, {0: "a", 2: "3", 3: "4"}), (2, {26: "x y", 27: "shared & kept"}), (3, {})]
+
+
+def test_import_loses_no_row(spark, scratch):
+    # Made-up faults: an amount between two cents, and a workbook without a qty column.
+    sound = [1, 43282, 5, 1000, 7, 3, "Kettle 175g", 2, 4.2000000000000002]
+    unfit = [2, 43282, 5, 1000, 7, 3, "Kettle 175g", 2, 4.204]
+    without_qty = [h for h in HEADER if h != "qty"]
+    books = os.path.join(scratch, "books")
+    os.makedirs(books)
+    for name, rows in {
+        "a.xlsx": [HEADER, sound, unfit],
+        "b.xlsx": [without_qty, [3, 43283, 5, 1001, 9, 4, "Kettle 175g", 1.5]],
+        "c.xlsx": [without_qty],
+    }.items():
+        with open(os.path.join(books, name), "wb") as fh:
+            fh.write(_workbook(rows))
+    rows = import_till_workbooks(spark, books, os.path.join(scratch, "out")).collect()
+    assert sorted((r.line_seq, r.qty, r.tot_sales, r.rejected) for r in rows) == [
+        (1, 2, Decimal("4.20"), None), (2, 2, None, "tot_sales"), (3, None, Decimal("1.50"), "qty")
+    ]
+    landed = {n: spark.read.parquet(os.path.join(scratch, "out", n)) for n in
+              ("basket_lines", "rejected_lines", "incomplete_headers")}
+    assert [r.line_seq for r in landed["basket_lines"].collect()] == [1]
+    assert {(r.line_seq, r.bad[0].cell) for r in landed["rejected_lines"].collect()} == {(2, "4.204"), (3, None)}
+    headers = {(r.source_file[-6:], *r.missing_columns) for r in landed["incomplete_headers"].collect()}
+    assert headers == {("b.xlsx", "qty"), ("c.xlsx", "qty")}
