@@ -13,15 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketledger.functions.text import itemset_label
-from basketledger.operators.joins import hot_keys
 from basketledger.operators.retail import top_k
 
 
-# A basket with at least this share of all branded lines is split into line ranges for pair
-# counting; at most 1 / share baskets qualify, which bounds the broadcast list of their ids.
-HOT_BASKET_SHARE = 1e-5
-# Consecutive line_seq ids per piece of a split basket.
-HOT_PIECE_LINES = 1 << 21
+# Consecutive line_seq ids whose lines of one basket are counted in one task.
+PIECE_LINES = 1 << 21
 
 
 def _branded(enriched: DataFrame) -> DataFrame:
@@ -52,46 +48,21 @@ def basket_lists(enriched: DataFrame) -> DataFrame:
     )
 
 
-def ordered_pair_counts(
-    enriched: DataFrame,
-    hot_share: float = HOT_BASKET_SHARE,
-    piece_lines: int = HOT_PIECE_LINES,
-    basket_rows: DataFrame | None = None,
-) -> DataFrame:
+def ordered_pair_counts(enriched: DataFrame, piece_lines: int = PIECE_LINES) -> DataFrame:
     """Occurrences of ``(brand1, brand2)`` at line positions ``i < j`` of a basket, in line order.
 
     For each line ``j`` and each brand ``A`` of its basket, the number of earlier ``A`` lines is a
     running count in a window over ``(txn, A)``; summing it by ``(A, brand_j)`` gives the pair
     counts. Work per basket is lines times distinct brands, never lines squared.
 
-    A basket holding at least ``hot_share`` of the lines and more than one piece's worth of them
-    (at most ``1 / hot_share`` baskets, so their ids are broadcast) is cut into pieces of
-    consecutive ``line_seq`` ranges of ``piece_lines`` ids, and each piece is counted as above in
-    its own task. Pairs whose lines lie in different pieces are counted from per-piece brand counts: every ``A`` line of an earlier
-    piece precedes every ``B`` line of a later piece, so the piece contributes ``n_B`` times the
-    running total of ``n_A`` over the earlier pieces. The result is exact whatever the split.
-
-    ``basket_rows`` (any table with a ``txn`` column, such as the raw till lines) may stand in for
-    the enriched lines when looking for hot baskets: it is usually much cheaper to scan, and since
-    the split is exact for any choice of baskets, counting more lines per basket is harmless.
+    Baskets are cut into pieces of consecutive ``line_seq`` ranges, each counted in its own task, so
+    a basket of any length spreads out. Pairs whose lines lie in different pieces come from the
+    number of lines per piece and brand: every ``A`` line of an earlier piece precedes every ``B``
+    line of a later one, so a piece adds ``n_B`` times the running total of ``n_A`` before it.
     """
-    lines = _branded(enriched).select("txn", "line_seq", "brand")
-    probe = lines if basket_rows is None else basket_rows.select("txn")
-    hot_ids = hot_keys(probe, "txn", hot_share, min_rows=piece_lines)
-    # The usual case has no hot basket: one small aggregate decides it, and the plan then keeps
-    # each basket whole without the piece bookkeeping.
-    split = hot_ids.count() > 0
-    if split:
-        hot = F.broadcast(hot_ids.withColumn("hot", F.lit(True)))
-        piece = F.when(F.col("hot"), F.floor(F.col("line_seq") / F.lit(piece_lines))).otherwise(F.lit(0))
-        lines = lines.join(hot, "txn", "left").select(
-            "txn", "line_seq", "brand", F.coalesce(F.col("hot"), F.lit(False)).alias("hot"), piece.alias("piece")
-        )
-    else:
-        lines = lines.select("txn", "line_seq", "brand", F.lit(False).alias("hot"), F.lit(0).alias("piece"))
-    lines = lines.repartition("txn", "piece")
-    # Pairs inside one piece (a whole basket unless the basket is hot); the distinct brands, the
-    # join and the window reuse the partitioning by (txn, piece).
+    piece = F.floor(F.col("line_seq") / F.lit(piece_lines)).alias("piece")
+    lines = _branded(enriched).select("txn", "line_seq", "brand", piece).repartition("txn", "piece")
+    # The distinct brands, the join and the window reuse the partitioning by (txn, piece).
     brands = lines.select("txn", "piece", F.col("brand").alias("earlier")).distinct()
     before = F.sum((F.col("brand") == F.col("earlier")).cast("long")).over(
         Window.partitionBy("txn", "piece", "earlier").orderBy("line_seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,8 +70,14 @@ def ordered_pair_counts(
     inside = lines.join(brands, ["txn", "piece"]).select(
         F.col("earlier").alias("brand1"), F.col("brand").alias("brand2"), before.alias("n")
     )
-    # Pairs across pieces of a hot basket.
-    counts = lines.filter(F.col("hot")).groupBy("txn", "piece", "brand").agg(F.count(F.lit(1)).alias("n_b"))
+    # Only baskets that lie in several pieces have pairs across them.
+    basket = Window.partitionBy("txn")
+    counts = (
+        lines.groupBy("txn", "piece", "brand")
+        .agg(F.count(F.lit(1)).alias("n_b"))
+        .withColumn("several", F.min("piece").over(basket) < F.max("piece").over(basket))
+        .filter("several")
+    )
     kinds = counts.select("txn", F.col("brand").alias("earlier")).distinct()
     earlier_lines = F.sum(F.when(F.col("brand") == F.col("earlier"), F.col("n_b")).otherwise(F.lit(0))).over(
         Window.partitionBy("txn", "earlier").orderBy("piece").rangeBetween(Window.unboundedPreceding, -1)
@@ -111,14 +88,14 @@ def ordered_pair_counts(
         (F.col("n_b") * F.coalesce(earlier_lines, F.lit(0))).alias("n"),
     )
     return (
-        (inside.unionByName(across) if split else inside)
+        inside.unionByName(across)
         .groupBy("brand1", "brand2")
         .agg(F.sum("n").alias("pair_count"))
         .filter(F.col("pair_count") > 0)
     )
 
 
-def brand_pairs(enriched: DataFrame, k: int = 5, basket_rows: DataFrame | None = None) -> DataFrame:
+def brand_pairs(enriched: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` ordered brand pairs; support divides by the number of branded lines.
 
     The line total comes from the per-brand line counts (one row per brand), windowed and joined
@@ -128,7 +105,7 @@ def brand_pairs(enriched: DataFrame, k: int = 5, basket_rows: DataFrame | None =
     totals = per_brand.select(
         F.col("brand").alias("brand1"), F.sum("brand_lines").over(Window.partitionBy()).alias("all_lines")
     )
-    counts = ordered_pair_counts(enriched, basket_rows=basket_rows).join(totals, "brand1").select(
+    counts = ordered_pair_counts(enriched).join(totals, "brand1").select(
         "brand1", "brand2", "pair_count", (F.col("pair_count") / F.col("all_lines")).alias("support")
     )
     return top_k(counts, k, F.col("pair_count").desc(), F.col("brand1").asc(), F.col("brand2").asc())

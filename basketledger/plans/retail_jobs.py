@@ -297,7 +297,7 @@ def one_hot_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_pairs(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return baskets.brand_pairs(_branded(spark, folder), k, basket_rows=_lines(spark, folder))
+    return baskets.brand_pairs(_branded(spark, folder), k)
 
 
 def brand_pairs_unordered(spark: SparkSession, folder: str) -> DataFrame:

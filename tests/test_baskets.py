@@ -91,7 +91,7 @@ HOT_ROWS = ROWS + [
 def test_ordered_pairs_split_hot_basket(spark, piece_lines):
     df = enriched_rows(spark, HOT_ROWS)
     got = {(r.brand1, r.brand2): r.pair_count
-           for r in baskets.ordered_pair_counts(df, hot_share=0.3, piece_lines=piece_lines).collect()}
+           for r in baskets.ordered_pair_counts(df, piece_lines=piece_lines).collect()}
     assert got == brute_ordered_pairs(HOT_ROWS)
 
 
@@ -168,12 +168,3 @@ def test_results_survive_repartitioning(sample):
     a = sorted(map(tuple, baskets.brand_pairs_unordered(sample).collect()))
     b = sorted(map(tuple, baskets.brand_pairs_unordered(sample.repartition(3)).collect()))
     assert a == b
-
-
-def test_ordered_pairs_hot_baskets_found_on_other_rows(spark):
-    df = enriched_rows(spark, HOT_ROWS)
-    # Every line, branded or not, counts towards finding hot baskets here.
-    probe = df.select("txn")
-    got = {(r.brand1, r.brand2): r.pair_count
-           for r in baskets.ordered_pair_counts(df, hot_share=0.3, piece_lines=4, basket_rows=probe).collect()}
-    assert got == brute_ordered_pairs(HOT_ROWS)
