@@ -99,3 +99,16 @@ def test_histogram_of_one_value_fills_the_first_bin(spark):
 def test_words_with_a_line_break_are_not_counted(spark):
     rows = retail.word_frequencies(spark.createDataFrame([("abc abc\n d1",)], "prod_name string")).collect()
     assert [(r.word, r.occurrences) for r in rows] == [("abc", 1)]
+
+
+def test_pack_size_density_by_hand(spark):
+    sizes = [150, 150, 175, 330]
+    lines = spark.createDataFrame(
+        [("YOUNG SINGLES/COUPLES", "Mainstream", s) for s in sizes], "lifestage string, tier string, pack_size int"
+    )
+    mean = sum(sizes) / 4
+    h = math.sqrt(sum((s - mean) ** 2 for s in sizes) / 3) * 4**-0.2
+    rows = segments.pack_size_density(lines, 5).orderBy("point").collect()
+    assert [r.x for r in rows] == pytest.approx([150 - 3 * h + i * (180 + 6 * h) / 4 for i in range(5)])
+    kernel = [sum(math.exp(-0.5 * ((r.x - s) / h) ** 2) for s in sizes) for r in rows]
+    assert [r.density for r in rows] == pytest.approx([k / (4 * h * math.sqrt(2 * math.pi)) for k in kernel])
