@@ -17,6 +17,7 @@ from basketledger.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANGES = 1 << 16
+MIX_COLUMNS = ["mix_size", "mix_source_size", "mix_target", "mix_copies"]
 
 
 def quality_weight(text: Column) -> Column:
@@ -83,12 +84,14 @@ def mixed(
     """``docs`` with how often the mix takes each document.
 
     Adds ``mix_size`` (words), ``mix_source_size``, ``mix_target`` and ``mix_copies`` to the columns
-    ``doc_id``, ``text``, ``source`` and whatever else there is. ``weight`` is the quality weight of a
+    ``doc_id``, ``text``, ``source`` and whatever else there is; columns that already have one of these
+    names are replaced. ``weight`` is the quality weight of a
     document, by default ``quality_weight`` of its text. The same input gives the same mix. A null
     text has no words; documents without words follow the complete passes of their source. Rows
     that repeat in every column are taken or left together.
     """
-    weight = quality_weight(docs["text"]) if weight is None else weight
+    weight = quality_weight(F.col("text")) if weight is None else weight
+    docs = docs.drop(*MIX_COLUMNS)
     scratch = Scratch(docs.sparkSession, "source-mixing")
     row = _drawn(docs, weight, seed)
     drawn = scratch.land(docs.select("source", *[c.alias(name) for name, c in row.items()]))
@@ -123,6 +126,6 @@ def mixing_report(docs: DataFrame) -> DataFrame:
 
 def sampled(docs: DataFrame) -> DataFrame:
     """The mix itself: rows of ``docs``, each repeated as often as the mix takes it."""
-    return mixed(docs).where("mix_copies > 0").withColumn("_copy", F.explode(F.expr("sequence(1, mix_copies)"))).select(
-        *docs.columns
-    )
+    own = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")
+    taken = mixed(own).where("mix_copies > 0")
+    return taken.select("row", F.explode(F.expr("sequence(1, mix_copies)"))).select("row.*")

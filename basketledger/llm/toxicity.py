@@ -122,8 +122,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 8000) ->
     scratch = Scratch(docs.sparkSession, "toxicity")
     known = labels.where(~held_out()).where("toxic in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("toxic").alias("label"))
     sample = bounded_sample(known.distinct(), "label", per_label, scratch, "_id")
-    sample = scratch.land(docs.join(F.broadcast(sample), F.expr("doc_id = _id")).select("doc_id", "text", "label"))
     texts = docs.select("doc_id", "text")
+    sample = scratch.land(texts.join(F.broadcast(sample), F.expr("doc_id = _id")).drop("_id"))
     if sample.select("label").distinct().count() < 2:
         return texts.select("doc_id", held_out().alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(3)) == 0

@@ -7,7 +7,7 @@ for the next one, so a lost executor never costs more than the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketledger.llm import language_id, near_duplicates, secret_scan, sequence_packing, source_mixing
@@ -15,20 +15,31 @@ from basketledger.llm.jobs import read, tokenizer_file
 from basketledger.llm.scratch import Scratch, sent_whole_if_small
 
 
+def _row() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` under ids of their own, so that rows without an id, or with one in common, stay apart."""
+    return docs.select(_row().alias("doc_id"), "text", "lang")
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without letters."""
-    found = language_id.document_languages(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    found = language_id.document_languages(_by_row(docs), tokenizer_file("byte_bpe_50k.tiktoken"))
     lost = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col("doc_id").alias("_lost"))
     lost = sent_whole_if_small(Scratch(spark, "unidentified").land(lost.distinct()))
-    return docs.join(lost, F.expr("doc_id = _lost"), "left_anti")
+    return docs.join(lost, _row() == F.col("_lost"), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs, shingle=5, percent=80)
-    surplus = found.where(~F.col("kept")).select(F.col("doc_id").alias("_surplus")).distinct()
-    surplus = sent_whole_if_small(Scratch(spark, "surplus-copies").land(surplus))
-    return docs.join(surplus, F.expr("doc_id = _surplus"), "left_anti")
+    """Keep one document of each group of near duplicates, and one of rows that repeat."""
+    found = near_duplicates.near_duplicates(_by_row(docs), shingle=5, percent=80)
+    rows = found.groupBy(F.col("doc_id").alias("_row")).agg(F.first("kept").alias("_kept"), F.count("*").alias("_times"))
+    marked = sent_whole_if_small(Scratch(spark, "surplus-copies").land(rows.where("not _kept or _times > 1")))
+    single = docs.join(marked, _row() == F.col("_row"), "left_anti")
+    repeated = docs.join(marked.where("_kept"), _row() == F.col("_row"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
