@@ -138,33 +138,26 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
         ).alias("kv")
     ).select("kv.column_name", "kv.value")
-    moments = long_values.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    q = exact_quantiles(long_values, [0.25, 0.5, 0.75])
+    # One aggregation over the rows as they are: only the quartiles need a row per value.
+    figures = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(c).alias("count"),
+            F.avg(F.col(c).cast("double")).alias("mean"),
+            F.stddev_samp(F.col(c).cast("double")).alias("std"),
+            F.min(F.col(c).cast("double")).alias("min"),
+            F.max(F.col(c).cast("double")).alias("max"),
+        )
+        for c in columns
+    ]
+    moments = df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    q =exact_quantiles(long_values, [0.25, 0.5, 0.75])
     wide = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(name) for p, name in
           ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return (
-        names.join(moments, "column_name", "left")
-        .join(wide, "column_name", "left")
-        .select(
-            "column_name",
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-            "mean",
-            "std",
-            "min",
-            "p25",
-            "p50",
-            "p75",
-            "max",
-        )
+    return moments.join(wide, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
 
 
