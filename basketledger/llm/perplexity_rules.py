@@ -1,20 +1,21 @@
 """Quality rules for texts: counts of repeats and symbols, and bands of n-gram perplexity.
 
-The language model counts runs of ``ORDER`` characters over the whole corpus, by language, and is
-smoothed by modified Kneser-Ney. Characters fold into 32 symbols, so a run is a number below 2^20,
-and the model of a language is one array of log-probabilities sorted by that number. That bounds
-its size whatever the corpus. A text whose perplexity lies far above or below what is usual in its
-language is rejected.
+The language model of a language counts runs of ``ORDER`` characters over all its texts, in sorted
+arrays that grow with the different runs met, and is smoothed by modified Kneser-Ney. Each run is
+judged as if it had not been counted where it stands, so that a text cannot vouch for itself. A text
+whose perplexity lies far above or below what is usual in its language is rejected.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketledger.llm import text_arrays as ta
@@ -22,91 +23,124 @@ from basketledger.llm.scratch import Scratch
 from basketledger.llm.text_features import count_bytes
 
 ORDER = 4
-KINDS = 32
-LEAST_SHARE = 0.02
+BITS = 16
+MOST_RUNS = 4_000_000
 REACH = 4.0
 SHORT = 300
 SYMBOLS = ta.byte_set(b"#*$%&|<>")
-DROPPED = 255
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-FOLD = np.full(256, 31, np.uint8)
+FOLD = np.full(1 << BITS, 29, np.uint16)
+FOLD[:0x80] = 31
 FOLD[list(b" \t\n\v\f\r")] = 0
 FOLD[97:123] = FOLD[65:91] = np.arange(1, 27)
 FOLD[48:58] = 27
 FOLD[list(b".,;:!?'\"()-")] = 28
-FOLD[0x80:0xC0] = DROPPED
-FOLD[0xC0:] = 29
 
 
 def runs(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all character runs within one text, and the texts that they are in."""
-    symbols = FOLD[buffer]
-    kept = symbols != DROPPED
-    bounds = np.r_[0, np.cumsum(kept)][offsets]
-    symbols = symbols[kept].astype(np.int32)
+    """All character runs within one text, ``BITS`` bits a character, and the texts that they are in.
+
+    Characters are UTF-16 units, so the rare ones beyond 16 bits count as two.
+    """
+    symbols = FOLD[np.frombuffer(buffer.tobytes().decode().encode("utf-16-le"), np.uint16)]
+    units = ((buffer & 0xC0) != 0x80).astype(np.int8) + (buffer >= 0xF0)
+    bounds = np.r_[0, np.cumsum(units)][offsets]
     count = max(0, len(symbols) - ORDER + 1)
-    code = np.zeros(count, np.int32)
+    code = np.zeros(count, np.uint64)
     for k in range(ORDER):
-        code = code * KINDS + symbols[k : k + count]
+        code = code << np.uint64(BITS) | symbols[k : k + count]
     texts = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
     within = texts[:count] == texts[ORDER - 1 :] if count else np.zeros(0, bool)
     return code[within], texts[:count][within]
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of the last symbol of each run given those before it.
+def _last(code: np.ndarray, n: int) -> np.ndarray:
+    return code & np.uint64((1 << BITS * n) - 1)
+
+
+def _summed(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(code, kind="stable")
+    code = code[order]
+    first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]][: len(code)])
+    return code[first], np.add.reduceat(n[order], first) if len(code) else n
+
 
-    ``counts`` has one axis per symbol of a run. Shorter runs count how many different symbols they
-    follow, and each order has its own three discounts.
+def count_levels(code: np.ndarray, n: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """The counts behind a model, for runs of ``ORDER`` characters down to one.
+
+    ``code`` is sorted. Shorter runs count how many different characters they follow, and each length
+    has its own three discounts. A level holds its runs and their counts, then what they begin with,
+    the sum of counts and the sum of discounts for each beginning, and the discounts.
     """
-    levels = [counts.astype(np.float64)]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(0).astype(np.float64))
-    chance = np.full(KINDS, 1 / KINDS)
-    for level in reversed(levels):
-        n1, n2, n3, n4 = (max(1.0, float((level == k).sum())) for k in range(1, 5))
+    levels = []
+    for length in range(ORDER, 0, -1):
+        n1, n2, n3, n4 = (max(1.0, float((n == k).sum())) for k in range(1, 5))
         y = n1 / (n1 + 2 * n2)
         discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        taken = np.minimum(level, discounts[np.minimum(level, 3).astype(int)])
-        total = level.sum(-1, keepdims=True)
-        some = np.maximum(total, 1)
-        chance = np.where(total > 0, (level - taken) / some + taken.sum(-1, keepdims=True) / some * chance, chance)
+        begin, first = np.unique(code >> np.uint64(BITS), return_index=True)
+        taken = np.add.reduceat(discounts[np.minimum(n, 3)], first)
+        levels.append((code, n, begin, np.add.reduceat(n, first), taken, discounts))
+        code, n = np.unique(_last(code, length - 1), return_counts=True)
+    return levels
+
+
+def log_chances(levels: list[tuple[np.ndarray, ...]], code: np.ndarray, counted: bool) -> np.ndarray:
+    """Log-probability of the last character of each run given those before it.
+
+    If the runs were ``counted`` themselves, each is taken out once, from the shorter runs too where
+    nothing else supports them.
+    """
+    steps, less = [], np.full(len(code), int(counted))
+    for length, (known, n, begin, total, taken, discounts) in zip(range(ORDER, 0, -1), levels):
+        part = _last(code, length)
+        count, before = _find(known, part, n), part >> np.uint64(BITS)
+        others = count - less
+        kept_back = discounts[np.minimum(others, 3)]
+        spare = _find(begin, before, taken) - discounts[np.minimum(count, 3)] + kept_back
+        steps.append((others - kept_back, spare, _find(begin, before, total) - less))
+        less = less * (count == 1)
+    chance = np.full(len(code), 0.5**BITS)
+    for own, spare, whole in reversed(steps):
+        chance = np.where(whole > 0, (own + spare * chance) / np.maximum(whole, 1), chance)
     return np.log(chance)
 
 
+def _find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, np.ndarray] = {}
+    totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
     def flush() -> Iterator[pa.RecordBatch]:
-        for model, total in totals.items():
-            code = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict(
-                {"model": pa.array([model] * len(code)), "code": code.astype(np.int32), "n": total[code]}
-            )
+        for lang, (code, n) in totals.items():
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(code), pa.string()), "code": code.view(np.int64), "n": n})
         totals.clear()
 
     for batch in batches:
-        models = np.array(batch.column("model").to_pylist(), object)
+        langs = np.array(batch.column("lang").to_pylist(), object)
         for first, end, buffer, offsets in ta.slices(batch.column("text")):
             code, texts = runs(buffer, offsets)
-            own = models[first:end][texts]
-            for model in set(models[first:end]):
-                if model not in totals and len(totals) == 8:
-                    yield from flush()
-                total = totals.setdefault(model, np.zeros(KINDS**ORDER, np.int64))
-                total += np.bincount(code[own == model], minlength=len(total))
+            own = langs[first:end]
+            for lang in set(own):
+                found = np.unique(code[(own == lang)[texts]], return_counts=True)
+                old = totals.get(lang)
+                totals[lang] = _summed(*map(np.concatenate, zip(old, found))) if old else found
+            if sum(len(code) for code, _ in totals.values()) > MOST_RUNS:
+                yield from flush()
     yield from flush()
 
 
 def _smooth(rows: pd.DataFrame) -> pd.DataFrame:
-    counts = np.zeros(KINDS**ORDER)
-    counts[rows["code"]] = rows["n"]
-    table = kneser_ney(counts.reshape((KINDS,) * ORDER)).astype(np.float32)
-    return pd.DataFrame({"model": [rows["model"].iloc[0]], "table": [table.tobytes()]})
+    code, n = _summed(rows["code"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64))
+    levels = count_levels(code, n)
+    model = levels, log_chances(levels, code, counted=True).astype(np.float32)
+    return pd.DataFrame({"lang": [rows["lang"].iloc[0]], "model": [pickle.dumps(model)]})
 
 
-def _measure(models: dict[str, bytes]):
+def _measure(models: dict[str, Broadcast]):
     def repeats(buffer: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         n = len(offsets) - 1
         starts, ends, texts = ta.find_words(buffer, offsets)
@@ -130,31 +164,46 @@ def _measure(models: dict[str, bytes]):
             np.bincount(texts, np.cumsum(cover)[:-1] > 0, n),
         ]
 
+    def best_fit(code: np.ndarray, texts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """For texts that no model has counted, the language of least surprise and that surprise."""
+        distinct, where = np.unique(code, return_inverse=True)
+        langs, least = np.full(n, None, object), np.full(n, np.inf)
+        for lang, model in models.items():
+            total = -np.bincount(texts, log_chances(model.value[0], distinct, counted=False)[where], n)
+            langs[total < least] = lang
+            least = np.minimum(total, least)
+        return langs, np.where(np.isfinite(least), least, 0)
+
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {name: np.frombuffer(table, np.float32) for name, table in models.items()}
         for batch in batches:
-            names = np.array(batch.column("model").to_pylist(), object)
+            langs = np.array(batch.column("lang").to_pylist(), object)
+            named = batch.column("lang").is_valid()
             columns, surprise, length = [], [], []
             for first, end, buffer, offsets in ta.slices(batch.column("text")):
                 columns.append(np.stack(repeats(buffer, offsets)))
                 code, texts = runs(buffer, offsets)
-                own, total = names[first:end], np.zeros(end - first)
-                for name in set(own):
-                    mine = (own == name)[texts]
-                    total -= np.bincount(texts[mine], tables[name][code[mine]], end - first)
+                own, total = langs[first:end].copy(), np.zeros(end - first)
+                for lang in set(own):
+                    among = own == lang
+                    mine = among[texts]
+                    if lang is None:
+                        fit, least = best_fit(code[mine], texts[mine], end - first)
+                        langs[first:end][among], total[among] = fit[among], least[among]
+                    elif mine.any():
+                        levels, chances = models[lang].value
+                        total -= np.bincount(texts[mine], chances[np.searchsorted(levels[0][0], code[mine])], end - first)
                 length.append(np.bincount(texts, minlength=end - first))
                 surprise.append(total / np.maximum(length[-1], 1))
             counts = np.concatenate(columns, 1).astype(np.int64) if columns else np.zeros((5, 0), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("model"), *map(pa.array, counts)]
+                [batch.column("doc_id"), pa.array(langs, pa.string()), named, *map(pa.array, counts)]
                 + [pa.array(np.concatenate(x) if x else np.zeros(0), t) for x, t in ((surprise, pa.float64()), (length, pa.int64()))],
-                names=["doc_id", "model", *COUNTS, "surprise", "length"],
+                names=["doc_id", "model", "named", *COUNTS, "surprise", "length"],
             )
 
     return measure
 
 
-
 def _own(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return ta.mix(hashes ^ ta.mix(texts.astype(np.uint64) + np.uint64(1)))
 
@@ -164,15 +213,6 @@ def _repeated(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return times[number] > 1
 
 
-def _with_model(docs: DataFrame) -> DataFrame:
-    """Add ``model``: the language, or one name for all languages with a small share of the texts."""
-    sizes = docs.groupBy("lang").agg(F.count("*").alias("n")).where("lang is not null")
-    sizes = sizes.join(docs.select(F.count("*").alias("total"))).where(F.col("n") >= LEAST_SHARE * F.col("total"))
-    large = [r.lang for r in sizes.select("lang").collect()]
-    model: Column = F.when(F.col("lang").isin(large), F.concat(F.lit("="), F.col("lang"))) if large else F.lit(None).cast("string")
-    return docs.select("doc_id", "text", F.coalesce(model, F.lit("other")).alias("model"))
-
-
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Measure every text of ``docs`` (``doc_id``, ``text``, ``lang``) and say whether to keep it.
 
@@ -180,23 +220,27 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     fifth of the words in five-word runs that repeat), ``kept`` and ``log_perplexity``. ``kept`` also
     asks that the perplexity per character lies within the band of the language: ``REACH`` times the
     distance between its quartiles beyond either, more for texts of few characters. A null text
-    counts as empty. Languages with under two percent of the texts, and texts without one, share a
-    model, so there are at most fifty.
+    counts as empty. Every language has a model and a band of its own, however few its texts. A text
+    without a language is held against the one whose model fits it best; if no text has one, all
+    count as one language.
     """
     scratch = Scratch(docs.sparkSession, "quality-rules")
-    texts = _with_model(docs)
-    counted = texts.select("text", "model").mapInArrow(_count, "model string, code int, n long")
-    counted = counted.groupBy("model", "code").agg(F.sum("n").alias("n"))
-    smoothed = counted.groupBy("model").applyInPandas(_smooth, "model string, table binary")
-    models = {r.model: bytes(r.table) for r in smoothed.collect()}
-    flat = np.full(KINDS**ORDER, -np.log(KINDS), np.float32).tobytes()
-    models |= {r.model: flat for r in texts.select("model").distinct().collect() if r.model not in models}
+    texts = docs.select("doc_id", "text", "lang")
+    if texts.where("lang is not null").isEmpty():
+        texts = texts.withColumn("lang", F.lit(""))
+    counted = texts.where("lang is not null").select("text", "lang").mapInArrow(_count, "lang string, code long, n long")
+    counted = counted.groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    smoothed = scratch.land(counted.groupBy("lang").applyInPandas(_smooth, "lang string, model binary"))
+    context = docs.sparkSession.sparkContext
+    models = {r.lang: context.broadcast(pickle.loads(r.model)) for r in smoothed.toLocalIterator()}
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = ", ".join(f"{c} long" for c in COUNTS)
     measured = scratch.land(
-        texts.mapInArrow(_measure(models), f"doc_id {kind}, model string, {columns}, surprise double, length long")
+        texts.mapInArrow(_measure(models), f"doc_id {kind}, model string, named boolean, {columns}, surprise double, length long")
     )
-    usual = measured.where(F.col("length") >= SHORT).groupBy("model")
+    for model in models.values():
+        model.destroy()
+    usual = measured.where(F.col("named") & (F.col("length") >= SHORT)).groupBy("model")
     usual = usual.agg(F.percentile_approx("surprise", [0.25, 0.5, 0.75], 10_000).alias("q"))
     usual = F.broadcast(usual.select(F.col("model").alias("_model"), "q"))
     rows = measured.join(usual, F.expr("model = _model"), "left")
