@@ -9,6 +9,7 @@ whose perplexity lies far above or below what is usual in its language is reject
 from __future__ import annotations
 
 import pickle
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,12 +31,29 @@ SHORT = 300
 SYMBOLS = ta.byte_set(b"#*$%&|<>")
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-FOLD = np.full(1 << BITS, 29, np.uint16)
-FOLD[:0x80] = 31
-FOLD[list(b" \t\n\v\f\r")] = 0
-FOLD[97:123] = FOLD[65:91] = np.arange(1, 27)
-FOLD[48:58] = 27
-FOLD[list(b".,;:!?'\"()-")] = 28
+
+def _fold() -> np.ndarray:
+    """The symbol of every UTF-16 unit: letters without case, and one each for spaces, digits and punctuation."""
+    fold = np.arange(1 << BITS, dtype=np.uint16)
+    for unit in range(0x80, 1 << BITS):
+        character = chr(unit)
+        if character.isspace():
+            fold[unit] = 0
+        elif character.isdecimal():
+            fold[unit] = 27
+        elif unicodedata.category(character)[0] == "P":
+            fold[unit] = 28
+        elif len(character.lower()) == 1:
+            fold[unit] = ord(character.lower())
+    fold[:0x80] = 31
+    fold[list(b" \t\n\v\f\r")] = 0
+    fold[97:123] = fold[65:91] = np.arange(1, 27)
+    fold[48:58] = 27
+    fold[list(b".,;:!?'\"()-")] = 28
+    return fold
+
+
+FOLD = _fold()
 
 
 def runs(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
