@@ -6,19 +6,24 @@ whether they switch between its halves as often as chance would (runs), and whet
 unrelated (serial correlation). Random keys pass all three; ordinary text fails the more surely
 the longer it is.
 
-How often ordinary text slips through is measured on the corpus itself, on long tokens without
-digits, separately for each class of length. A class takes the lowest bar at which the expected
-share of false findings stays below ``FALSE_SHARE``.
+A token must also be unlikely as ordinary text. How ordinary text goes on from one character to the
+next is learnt from the corpus; the chance of a token under it, over its chance as a random key, is a
+p-value whatever the token's length. The limit on it keeps the expected share of false findings
+below ``FALSE_SHARE`` (Benjamini-Hochberg over all long tokens).
 
 Everything is a Spark column expression; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketledger.llm import spans as sp
+from basketledger.llm.scratch import Scratch
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
@@ -36,8 +41,8 @@ ENCODINGS = [
     (r"^[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
     (r"", UPPER + LOWER + DIGITS + "+/-_="),
 ]
-LENGTH_CLASSES = [20, 28, 40, 64]
-BARS = [0.001, 0.003, 0.01, 0.03, 0.1, 0.3]
+CHARACTERS = ENCODINGS[-1][1]
+LEAST_RANDOM = 0.001
 FALSE_SHARE = 0.05
 
 
@@ -104,55 +109,76 @@ def _dot(a: Column, b: Column) -> Column:
     return F.when(total != 0, total)
 
 
-def _length_class(value: Column) -> Column:
-    return F.greatest(*[F.when(F.length(value) >= n, n) for n in LENGTH_CLASSES], F.lit(0))
+class OrdinaryText(NamedTuple):
+    """Log-chances of each character after each other one, comma-joined, and the highest log p-value of a secret."""
+
+    steps: str
+    limit: float
+
+
+def _pairs(token: Column) -> Column:
+    """For each character after the first, the place of it and the one before in a table of all pairs."""
+    places = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(CHARACTERS), c))
+    pair = lambda a, b: (a - 1) * len(CHARACTERS) + b - 1
+    return sp.let(places, lambda v: F.zip_with(F.slice(v, 1, F.size(v) - 1), F.slice(v, 2, F.size(v) - 1), pair))
 
 
-def length_bars(docs: DataFrame) -> dict[int, float]:
-    """For each class of token length, the p-value from which on a token counts as a secret.
+def log_p_value(token: Column, steps: str) -> Column:
+    """Log of a bound on the chance that ordinary text looks as much like a random key as ``token``."""
+    table = F.split(F.lit(steps), ",").cast("array<double>")
+    usual = F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+    kinds = F.coalesce(*[F.when(token.rlike(p), F.lit(math.log(len(a)))) for p, a in ENCODINGS])
+    return usual + (F.length(token) - 1) * kinds + math.log(len(ENCODINGS))
 
-    ``docs`` needs ``text``. Tokens without a digit show how often ordinary text reaches a bar;
-    that rate, applied to all tokens with digits, gives the expected false findings. A class in which
-    no bar is good enough is left out.
+
+def ordinary_text(docs: DataFrame) -> OrdinaryText:
+    """Learn from ``docs`` (``text``) how ordinary text runs, and which p-values are low enough.
+
+    Ordinary are all tokens too short for a key, and long ones that fail the randomness tests. Each
+    different token counts once.
     """
-    tokens = docs.select(F.explode(sp.find(F.col("text"), "random", TOKEN)["value"]).alias("token"))
-    tokens = tokens.select(
-        _length_class(F.col("token")).alias("length"), F.col("token").rlike("[0-9]").alias("mixed"), randomness(F.col("token")).alias("p")
-    )
-    reached = [F.count_if(F.col("p") >= bar).alias(f"bar_{i}") for i, bar in enumerate(BARS)]
-    rows = tokens.groupBy("length", "mixed").agg(F.count("*").alias("n"), *reached).collect()
-    plain, mixed = ({r.length: r for r in rows if r.mixed == kind} for kind in (False, True))
-    bars = {}
-    for length, found in mixed.items():
-        usual = plain.get(length)
-        for i, bar in enumerate(BARS):
-            slips = (usual[f"bar_{i}"] + 1) / (usual["n"] + 1) if usual else 0.5**length
-            if slips * found["n"] <= FALSE_SHARE * found[f"bar_{i}"]:
-                bars[length] = bar
-                break
-    return bars
-
-
-def secrets(text: Column, bars: dict[int, float]) -> Column:
+    scratch = Scratch(docs.sparkSession, "secret-tokens")
+    tokens = docs.select(F.explode(F.split("text", "[^A-Za-z0-9+/_=-]+")).alias("token")).where("length(token) > 1")
+    tokens = scratch.land(tokens.distinct())
+    long = F.length("token") >= 20
+    random = F.when(long, randomness(F.col("token")) >= LEAST_RANDOM).otherwise(False)
+    pairs = tokens.where(~random).select(F.explode(_pairs(F.col("token"))).alias("pair"))
+    counts = {r.pair: r.n for r in pairs.groupBy("pair").agg(F.count("*").alias("n")).collect()}
+    size, steps = len(CHARACTERS), []
+    for first in range(0, size * size, size):
+        row = [counts.get(first + k, 0) + 0.5 for k in range(size)]
+        steps += [f"{math.log(n / sum(row)):.4f}" for n in row]
+    table = ",".join(steps)
+    tested = tokens.where(long & ~F.col("token").rlike(f"{ACCESS}|{HEX}"))
+    value = F.when(random, F.ceil(4 * log_p_value(F.col("token"), table)) / 4).otherwise(0.0)
+    found = sorted((r.value, r.n) for r in tested.groupBy(value.alias("value")).agg(F.count("*").alias("n")).collect())
+    total, reached, limit = sum(n for _, n in found), 0, -math.inf
+    for value, n in found:
+        reached += n
+        if value + math.log(total) <= math.log(FALSE_SHARE * reached):
+            limit = value
+    return OrdinaryText(table, limit)
+
+
+def secrets(text: Column, ordinary: OrdinaryText) -> Column:
     """All secrets of a text as spans in order: known patterns, then random tokens apart from them."""
     known = known_secrets(text)
-    if not bars:
+    if ordinary.limit == -math.inf:
         return sp.in_text_order(known, KINDS)
-    length = lambda s: _length_class(s["value"])
-    bar = lambda s: F.coalesce(*[F.when(length(s) == n, F.lit(p)) for n, p in bars.items()])
-    tokens = F.filter(sp.find(text, "random", TOKEN), lambda s: s["value"].rlike("[0-9]"))
-    random = lambda base: F.filter(sp.apart(tokens, base), lambda s: randomness(s["value"]) >= bar(s))
+    strange = lambda s: log_p_value(s["value"], ordinary.steps) <= ordinary.limit
+    tokens = F.filter(sp.find(text, "random", TOKEN), strange)
+    random = lambda base: F.filter(sp.apart(tokens, base), lambda s: randomness(s["value"]) >= LEAST_RANDOM)
     return sp.in_text_order(sp.let(known, lambda base: F.concat(base, random(base))), KINDS)
 
 
-def scan_secrets(docs: DataFrame, bars: dict[int, float] | None = None) -> DataFrame:
+def scan_secrets(docs: DataFrame, ordinary: OrdinaryText | None = None) -> DataFrame:
     """``(doc_id, secrets)`` for every row of ``docs``; a null text has none.
 
-    ``secrets`` holds a span for each secret, with its value. ``bars`` comes from ``length_bars``,
+    ``secrets`` holds a span for each secret, with its value. ``ordinary`` comes from ``ordinary_text``,
     by default over ``docs`` itself. Repeated rows give repeated results; other columns are not read.
     """
-    bars = length_bars(docs) if bars is None else bars
-    return docs.select("doc_id", secrets(F.col("text"), bars).alias("secrets"))
+    ordinary = ordinary_text(docs) if ordinary is None else ordinary
+    return docs.select("doc_id", secrets(F.col("text"), ordinary).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
@@ -160,7 +186,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     All columns, rows and clean texts stay as they are.
     """
-    found = secrets(F.col("text"), length_bars(docs))
+    found = secrets(F.col("text"), ordinary_text(docs))
     return docs.withColumn("text", sp.let(found, lambda s: sp.redact(F.col("text"), s)))
 
 
