@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from basketledger.llm import (
+    benchmark_overlap,
     embedding_duplicates,
     language_id,
     near_duplicates,
@@ -81,3 +82,8 @@ def find_private_data(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document from its text and its metadata, learned by co-training."""
     return quality_classifier.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of ten words or more of the benchmark's items."""
+    return benchmark_overlap.overlap_report(read(spark, folder, "documents"), read(spark, folder, "benchmark"), window=10)
