@@ -26,9 +26,8 @@ from pyspark.sql.types import StringType
 from basketledger.llm.scratch import Scratch
 from basketledger.llm.text_arrays import LOWERED, byte_set, find_words, hash_spans, per_text, slices, window_hashes
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-LETTERS = re.compile(rb"[0-9A-Za-z\x80-\xFF]")
-SEPARATORS = byte_set(bytes(b for b in range(256) if not LETTERS.match(bytes([b]))))
+WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+SEPARATORS = byte_set(bytes(b for b in range(128) if not WORD.match(chr(b))))
 BLOCK_CHARACTERS = 4_000_000
 BLOCKS_AT_ONCE = 4
 STRETCH = 512
