@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketledger.llm import (
     benchmark_overlap,
+    collocations,
     embedding_duplicates,
     language_id,
     near_duplicates,
@@ -87,3 +88,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie in passages of ten words or more of the benchmark's items."""
     return benchmark_overlap.overlap_report(read(spark, folder, "documents"), read(spark, folder, "benchmark"), window=10)
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations.collocations(read(spark, folder, "documents"), least=30, top=2000)
