@@ -28,7 +28,7 @@ from basketledger.llm.text_arrays import LOWERED, byte_set, find_words, hash_spa
 STOPS = byte_set(b".,;:!?\n\v\f\r")
 SEPARATORS = STOPS | byte_set(b" \t")
 LONGEST = 4
-SLICE = 8 << 20
+SLICE = 4 << 20
 RANKS = 4096
 SIDE = 512
 DENSE = SIDE * SIDE // 16

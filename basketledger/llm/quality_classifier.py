@@ -52,28 +52,28 @@ def _opinion(model, rows: DataFrame, name: str) -> DataFrame:
     return found.select(*rows.columns, name)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 6000, unlabelled: int = 12_000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 6000) -> DataFrame:
     """Score every row of ``docs`` from 0 (poor) to 1 (good).
 
     ``docs`` has ``doc_id``, ``text``, ``source``, ``lang`` and ``n_chars``; ``labels`` has ``doc_id`` and
-    ``quality``, 0 or 1. Learns from at most about ``per_label`` labelled documents of each kind, none
-    of them held out, and ``unlabelled`` others. Returns ``(doc_id, held_out, content_score,
-    metadata_score, score, predicted)`` per row. Nulls count as empty texts and as a source or
-    language of their own. Without labels of both kinds every score is 0.5.
+    ``quality``, 0 or 1. Learns from at most about ``per_label`` labelled documents of each kind, and from
+    all others that either view is sure of, but from none held out. Returns ``(doc_id, held_out,
+    content_score, metadata_score, score, predicted)`` per row. Nulls count as empty texts and as a
+    source or language of their own. Repeated rows have equal scores, and an empty table gives no rows.
+    Unless documents of both kinds are labelled, every score is 0.5.
     """
     scratch = Scratch(docs.sparkSession, "quality-classifier")
     known = labels.where(~held_out()).where("quality in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("quality").cast("double").alias("label"))
     chosen = scratch.land(bounded_sample(known.distinct(), "label", per_label, scratch, "_id"))
-    if chosen.select("label").distinct().count() < 2:
+    views = scratch.land(_views(docs))
+    labelled = scratch.land(views.join(F.broadcast(chosen), F.expr("doc_id = _id")).drop("_id"))
+    both_kinds = lambda rows: rows.select("label").distinct().count() == 2
+    if not both_kinds(labelled):
         even = [F.lit(0.5).alias(c) for c in ("content_score", "metadata_score", "score")]
         return docs.select("doc_id", held_out().alias("held_out"), *even, F.lit(1).alias("predicted"))
-    views = scratch.land(_views(docs))
-    labelled = views.join(F.broadcast(chosen), F.expr("doc_id = _id")).drop("_id")
-    share = unlabelled / max(1, views.count())
-    others = views.where(~held_out() & (F.pmod(F.xxhash64("doc_id", F.lit("pool")), F.lit(1 << 30)) < share * (1 << 30)))
-    others = scratch.land(others.join(F.broadcast(chosen), F.expr("doc_id = _id"), "left_anti"))
+    others = scratch.land(views.where(~held_out()).join(F.broadcast(chosen), F.expr("doc_id = _id"), "left_anti"))
     judges = F.pmod(F.xxhash64("doc_id", F.lit("judge")), F.lit(3)) == 0
-    learned = scratch.land(labelled.where(~judges))
+    learned, judged = (rows if both_kinds(rows) else labelled for rows in (labelled.where(~judges), labelled.where(judges)))
 
     logistic = dict(labelCol="label", regParam=0.001, maxIter=40)
     text_model = LogisticRegression(featuresCol="content", **logistic)
@@ -96,8 +96,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 6000, unl
     )
     joint = VectorAssembler(inputCols=["_text", "_page"], outputCol="opinions")
     final = Pipeline(stages=[joint, LogisticRegression(featuresCol="opinions", **logistic)])
-    judged = labelled.where(judges)
-    model = final.fit(both(judged if judged.select("label").distinct().count() == 2 else labelled))
+    model = final.fit(both(judged))
     scored = _opinion(model, both(views), "score")
     return scored.select(
         "doc_id",

@@ -186,8 +186,9 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     All columns, rows and clean texts stay as they are.
     """
-    found = secrets(F.col("text"), ordinary_text(docs))
-    return docs.withColumn("text", sp.let(found, lambda s: sp.redact(F.col("text"), s)))
+    rows = docs.select(F.struct("*").alias("row"), secrets(docs["text"], ordinary_text(docs)).alias("found"))
+    clean = sp.redact(F.col("row.text"), F.col("found"))
+    return rows.select(*[(clean if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

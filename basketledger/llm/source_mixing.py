@@ -61,7 +61,7 @@ def source_targets(sizes: DataFrame, weights: list[float], most_passes: float) -
 
 def _cuts(drawn: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source, its complete passes and the key up to which the last pass goes."""
-    targets = targets.withColumn("passes", F.floor(F.coalesce(F.col("target") / F.col("source_size"), F.lit(0)) + 1e-9))
+    targets = targets.withColumn("passes", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)) + 1e-9))
     targets = targets.withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
     ranges = drawn.groupBy("source", "_range").agg(F.sum("_size").alias("words"))
     upto = Window.partitionBy("source").orderBy("_range")

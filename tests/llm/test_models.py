@@ -62,3 +62,6 @@ def test_quality_of_unseen_texts(spark):
     right = [r.predicted == int(r.doc_id % 3 == 0) for r in rows if r.doc_id < 300]
     assert len(rows) == 302 and np.mean(right) > 0.98
     assert {r.score for r in quality_classifier.score_quality(docs, labels.limit(0)).collect()} == {0.5}
+    strange = labels.withColumn("doc_id", labels["doc_id"] + 1000)
+    assert {r.score for r in quality_classifier.score_quality(docs, strange).collect()} == {0.5}
+    assert quality_classifier.score_quality(docs.limit(0), labels).collect() == []

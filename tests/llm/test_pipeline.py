@@ -20,15 +20,18 @@ def prose(seed, n):
 def test_one_row_of_each_group_of_copies_stays(spark):
     texts = [prose(0, 90), prose(0, 90) + " end", prose(1, 50), prose(1, 50), prose(2, 50), prose(3, 50), prose(4, 50), None]
     ids = [0, 1, 2, 2, 2, None, None, 7]
-    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts, ids), "").collect()
+    docs = documents(spark, texts, ids).selectExpr("*", "1 as key", "2 as kept", "3 as row")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert len(kept) == 6
     assert len({r.text.removesuffix(" end") for r in kept if r.text}) == 5
 
 
 def test_only_texts_without_letters_are_rejected(spark):
     docs = documents(spark, [prose(0, 9), None, "12 !", "", prose(1, 9), "..."], [0, 0, 1, None, None, 3])
-    kept = corpus_pipeline.keep_identified(spark, docs, "").collect()
-    assert sorted(r.text for r in kept) == sorted([prose(0, 9), prose(1, 9)])
+    docs = docs.selectExpr("doc_id", "text", "if(doc_id is null, null, lang) as lang", "source", "n_chars", "1 as key", "2 as lang_pred")
+    kept = corpus_pipeline.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.lang) for r in kept.collect()) == sorted([(prose(0, 9), "en"), (prose(1, 9), "en")])
 
 
 def test_pipeline_runs_from_documents_to_sequences(spark, scratch):
