@@ -24,22 +24,32 @@ def _by_row(docs: DataFrame) -> DataFrame:
     return docs.select(_row().alias("doc_id"), "text", "lang")
 
 
+def _with_row(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each row of ``docs`` whole, as ``row``, with what ``decisions`` say of its ``key``, if anything."""
+    return docs.select(F.struct("*").alias("row"), _row().alias("key")).join(decisions, "key", "left")
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without letters."""
+    """Drop documents whose language cannot be told, and fill in the language of the others where it is missing."""
+    scratch = Scratch(spark, "languages")
     found = language_id.document_languages(_by_row(docs), tokenizer_file("byte_bpe_50k.tiktoken"))
-    lost = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col("doc_id").alias("_lost"))
-    lost = sent_whole_if_small(Scratch(spark, "unidentified").land(lost.distinct()))
-    return docs.join(lost, _row() == F.col("_lost"), "left_anti")
+    found = scratch.land(found.select(F.col("doc_id").alias("key"), "lang_pred").distinct())
+    unknown = docs.where("lang is null").select(_row().alias("key")).distinct()
+    lost = F.col("lang_pred") == language_id.UNDETERMINED
+    decisions = found.where(lost).union(found.where(~lost).join(unknown, "key", "left_semi"))
+    rows = _with_row(docs, sent_whole_if_small(scratch.land(decisions))).where(~F.coalesce(lost, F.lit(False)))
+    lang = F.coalesce("row.lang", "lang_pred")
+    return rows.select(*[(lang if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of rows that repeat."""
     found = near_duplicates.near_duplicates(_by_row(docs), shingle=5, percent=80)
-    rows = found.groupBy(F.col("doc_id").alias("_row")).agg(F.first("kept").alias("_kept"), F.count("*").alias("_times"))
-    marked = sent_whole_if_small(Scratch(spark, "surplus-copies").land(rows.where("not _kept or _times > 1")))
-    single = docs.join(marked, _row() == F.col("_row"), "left_anti")
-    repeated = docs.join(marked.where("_kept"), _row() == F.col("_row"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.unionByName(repeated)
+    rows = found.groupBy(F.col("doc_id").alias("key")).agg(F.first("kept").alias("kept"), F.count("*").alias("times"))
+    marked = sent_whole_if_small(Scratch(spark, "surplus-copies").land(rows.where("not kept or times > 1")))
+    rows = _with_row(docs, marked)
+    single = rows.where("kept is null").select("row.*")
+    return single.unionByName(rows.where("kept").dropDuplicates(["key"]).select("row.*"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
