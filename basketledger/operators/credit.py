@@ -660,13 +660,13 @@ def debt_report_corrected(
 # --------------------------------------------------------------------------------------------
 
 
-def vintage_arrears(contracts: DataFrame, payments: DataFrame, first=HISTORY_START, last=DEFAULT_AS_OF) -> DataFrame:
-    """What the contracts of each purchase month owed, had paid and were behind with at every
-    month end from the month of ``first`` to the month of ``last``.
+def month_end_balances(contracts: DataFrame, payments: DataFrame, first=HISTORY_START, last=DEFAULT_AS_OF) -> DataFrame:
+    """What each contract owed (``due``), had paid and was behind with at every month end from the
+    month of ``first`` to the month of ``last``, and how far behind it is one month later.
 
     Payments reach the contracts as one amount per month, those before ``first`` joined into its
     month, so a contract never carries more entries than there are month ends. Arrears are floored
-    at zero per contract before they are added up.
+    at zero. ``next_arrears`` of the last month end knows no later payments.
     """
     start, end = month_index(as_date(first)), month_index(as_date(last))
     paid = (
@@ -683,20 +683,37 @@ def vintage_arrears(contracts: DataFrame, payments: DataFrame, first=HISTORY_STA
         .join(paid, CONTRACT_KEY, "left")
         .select("*", F.explode(F.sequence(F.greatest(bought, start), end)).alias("reported"))
     )
-    until_then = F.aggregate(
-        F.filter("by_month", lambda p: p["month"] <= F.col("reported")),
-        F.lit(0).cast("bigint"),
-        lambda total, p: total + p["amount"],
-    )
-    months_on = (F.col("reported") - bought).cast("int")
-    rows = reported.select(
+
+    def paid_by(month: Column) -> Column:
+        earlier = F.filter("by_month", lambda p: p["month"] <= month)
+        total = F.aggregate(earlier, F.lit(0).cast("bigint"), lambda total, p: total + p["amount"])
+        return F.coalesce(total, F.lit(0)).cast("bigint")
+
+    def due_by(month: Column) -> Column:
+        return F.col("inst").cast("bigint") * F.least(month - bought + 1, F.col("qu_inst"))
+
+    def behind(due: Column, paid: Column) -> Column:
+        return F.greatest(due - paid, F.lit(0).cast("bigint"))
+
+    now, later = F.col("reported"), F.col("reported") + 1
+    return reported.select(
+        *CONTRACT_KEY,
+        "qu_inst",
+        "inst",
         month_start(F.col("date_purch")).alias("purchase_month"),
-        F.last_day(F.add_months(month_start(F.col("date_purch")), months_on)).alias("month_end"),
-        (F.col("inst").cast("bigint") * F.least(months_on + 1, F.col("qu_inst"))).alias("due"),
-        F.coalesce(until_then, F.lit(0)).cast("bigint").alias("paid"),
-    ).withColumn("arrears", F.greatest(F.col("due") - F.col("paid"), F.lit(0).cast("bigint")))
+        F.last_day(F.add_months(month_start(F.col("date_purch")), now - bought)).alias("month_end"),
+        due_by(now).alias("due"),
+        paid_by(now).alias("paid"),
+        behind(due_by(now), paid_by(now)).alias("arrears"),
+        behind(due_by(later), paid_by(later)).alias("next_arrears"),
+    )
+
+
+def vintage_arrears(contracts: DataFrame, payments: DataFrame, first=HISTORY_START, last=DEFAULT_AS_OF) -> DataFrame:
+    """:func:`month_end_balances` added up per purchase month and month end."""
     return (
-        rows.groupBy("purchase_month", "month_end")
+        month_end_balances(contracts, payments, first, last)
+        .groupBy("purchase_month", "month_end")
         .agg(
             F.count(F.lit(1)).alias("contracts"),
             F.sum("due").alias("due"),

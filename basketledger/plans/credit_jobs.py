@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketledger.operators import credit
+from basketledger.operators import arrears, credit
 from basketledger.operators.credit import DEFAULT_AS_OF, DEFAULT_START, HISTORY_START
 from basketledger.operators.profiling import null_counts
 from basketledger.session import run_dir
@@ -145,6 +145,23 @@ def instalment_settlement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     return credit.instalment_settlement(_contracts(spark, folder), _payments(spark, folder), as_of)
 
 
+def arrears_roll_rates(spark: SparkSession, folder: str, first=HISTORY_START, last=DEFAULT_AS_OF) -> DataFrame:
+    return arrears.arrears_roll_rates(_contracts(spark, folder), _payments(spark, folder), first, last)
+
+
+def first_miss_survival(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return arrears.first_miss_survival(_contracts(spark, folder), _payments(spark, folder), as_of)
+
+
+def collection_list(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    buyers = read_table(spark, folder, "contract_buyers")
+    return arrears.collection_list(_contracts(spark, folder), _payments(spark, folder), buyers, as_of)
+
+
+def orphan_payment_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return arrears.orphan_payment_matches(_raw(spark, folder), _contracts(spark, folder), _payments(spark, folder))
+
+
 def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
     return credit.orphan_payments(_payments(spark, folder), _raw(spark, folder))
 
