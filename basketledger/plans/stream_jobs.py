@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketledger import streaming
+from basketledger.operators.credit import DEFAULT_AS_OF, accepted_contracts
 from basketledger.session import run_dir
-from basketledger.sources.tables import read_table
+from basketledger.sources.tables import land, read_table
 
 
 def payment_stream_totals(
@@ -33,3 +34,13 @@ def segment_sales_stream(
     return streaming.segment_sales_stream(
         spark, f"{folder.rstrip('/')}/basket_lines.parquet", segments, out_dir, files_per_batch
     )
+
+
+def missed_payment_alerts(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "missed_payment_alerts")
+    # Written once, so that no micro-batch conforms the contracts again.
+    contracts = land(accepted_contracts(read_table(spark, folder, "credit_contracts")), f"{out_dir}/contracts")
+    payments = f"{folder.rstrip('/')}/credit_payments.parquet"
+    return streaming.missed_payment_alerts_stream(spark, payments, contracts, out_dir, as_of, files_per_batch)

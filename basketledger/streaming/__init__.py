@@ -1,5 +1,5 @@
 """Structured Streaming versions of the running totals: payments per contract, lines and
-baskets per sale day, and sales per customer segment.
+baskets per sale day, and sales per customer segment; and alerts for missed payments.
 
 Each stream keeps its aggregation state in a checkpoint folder and writes, per micro-batch, only
 the keys that changed, into ``<table>/batch=<id>``. Writing a batch folder with overwrite makes a
@@ -10,12 +10,14 @@ final totals because every aggregate is order-independent.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from basketledger.functions.dates import serial_to_date
+from basketledger.functions.dates import month_index, serial_to_date
 from basketledger.operators.joins import salted_lookup
 from basketledger.sources.schemas import BASKET_LINES, CREDIT_PAYMENTS, CONTRACT_KEY
 
@@ -176,3 +178,94 @@ def segment_sales_stream(
             F.sum("lines").cast("bigint").alias("lines"),
         )
     )
+
+
+ALERTS = T.StructType(
+    [
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("contract_number", T.LongType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("inst", T.IntegerType()),
+        T.StructField("open", T.BooleanType()),
+    ]
+)
+PAID_MONTHS = T.StructType([*ALERTS.fields[:3], T.StructField("batch", T.LongType())])
+
+
+class MissedPaymentAlerts:
+    """Alerts for instalment months that end without a payment, kept while payments stream in.
+
+    A month is over once a payment dated in a later month has arrived. Its alerts are then raised for
+    all contracts, also those that never pay, and withdrawn by any later payment dated in it. So late
+    payments need no watermark, behind which they would be lost. Below ``out_dir``, each micro-batch
+    writes the contract months that it paid, the alerts that it changed, and how far it got, all under
+    its batch id: a batch that is replayed after a restart writes the same rows again. Months after
+    that of ``as_of`` raise no alerts.
+    """
+
+    def __init__(self, contracts: DataFrame, out_dir: str, as_of: dt.date):
+        self.spark, self.out_dir = contracts.sparkSession, out_dir
+        self.end = (as_of.year * 12 + as_of.month - 1) + 1
+        self.contracts = contracts.filter((F.col("qu_inst") >= 1) & F.col("date_purch").isNotNull())
+
+    def _unpaid(self, first: int, end: int, batches: int) -> DataFrame:
+        """Instalment months from ``first`` up to ``end`` that no batch before ``batches`` paid."""
+        bought = month_index(F.col("date_purch"))
+        last = F.least(bought + F.col("qu_inst"), F.lit(end)) - 1
+        due = self.contracts.withColumn("from", F.greatest(bought, F.lit(first))).filter(last >= F.col("from"))
+        due = due.select(*CONTRACT_KEY, F.explode(F.sequence("from", last)).alias("month"), "inst")
+        paid = self.spark.read.schema(PAID_MONTHS).parquet(f"{self.out_dir}/paid_months")
+        paid = paid.filter((F.col("batch") < batches) & F.col("month").between(first, end - 1))
+        return due.join(paid, [*CONTRACT_KEY, "month"], "left_anti").withColumn("open", F.lit(True))
+
+    def _over_before(self, batch_id: int) -> int:
+        """The first month that was not over when the batch began."""
+        reached = f"{self.out_dir}/reached/batch={batch_id - 1}"
+        return self.spark.read.schema("month int").parquet(reached).first().month if batch_id else 0
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch of payments."""
+        month = month_index(F.col("date_payment")).alias("month")
+        paid_path = f"{self.out_dir}/paid_months/batch={batch_id}"
+        batch.filter(F.col("date_payment").isNotNull()).select(*CONTRACT_KEY, month).distinct().write.mode("overwrite").parquet(paid_path)
+        paid = self.spark.read.schema(T.StructType(ALERTS.fields[:3])).parquet(paid_path)
+        before = self._over_before(batch_id)
+        now = max(before, min(self.end, paid.agg(F.max("month")).first()[0] or 0))
+        settled = paid.filter(F.col("month") < before).select("*", F.lit(None).cast("int").alias("inst"), F.lit(False).alias("open"))
+        changed = self._unpaid(before, now, batch_id + 1).unionByName(settled)
+        changed.write.mode("overwrite").parquet(f"{self.out_dir}/alerts/batch={batch_id}")
+        self.spark.createDataFrame([(now,)], "month int").write.mode("overwrite").parquet(f"{self.out_dir}/reached/batch={batch_id}")
+
+    def run(self, payments: DataFrame) -> None:
+        """Take in all payments of the stream that are available, going on from the checkpoint."""
+        query = payments.writeStream.foreachBatch(self.write).trigger(availableNow=True)
+        query.option("checkpointLocation", f"{self.out_dir}/_checkpoints/alerts").start().awaitTermination()
+
+    def raised(self) -> DataFrame:
+        """The alerts that stand: ``(merchant_id, contract_number, month, inst, open)``."""
+        return read_latest(self.spark, f"{self.out_dir}/alerts", [*CONTRACT_KEY, "month"], ALERTS).filter("open")
+
+    def missed(self) -> DataFrame:
+        """All months up to that of ``as_of`` without a payment so far, numbered per contract.
+
+        These are the alerts that stand, and those of months that no payment has yet shown to be over.
+        """
+        reached = self.spark.read.schema("month int, batch long").parquet(f"{self.out_dir}/reached")
+        last = reached.agg(F.max(F.struct("batch", "month")).alias("last")).first().last
+        rows = self.raised().unionByName(self._unpaid(last.month, self.end, last.batch + 1))
+        in_order = Window.partitionBy(*CONTRACT_KEY).orderBy("month")
+        return rows.select(
+            *CONTRACT_KEY,
+            F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("due_month"),
+            "inst",
+            F.row_number().over(in_order).alias("missed_so_far"),
+        )
+
+
+def missed_payment_alerts_stream(
+    spark: SparkSession, source: str, contracts: DataFrame, out_dir: str, as_of: dt.date, files_per_batch: int | None = None
+) -> DataFrame:
+    """Take in all available payments and return the instalment months up to ``as_of`` that none is dated in."""
+    alerts = MissedPaymentAlerts(contracts, out_dir, as_of)
+    alerts.run(_source(spark, source, CREDIT_PAYMENTS, files_per_batch))
+    return alerts.missed()
