@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketledger.operators import baskets, profiling, retail, segments, stores
+from basketledger.operators import baskets, brands, profiling, retail, segments, stores, summaries
 from basketledger.session import run_dir
 from basketledger.sources.csv import read_csv, write_csv
 from basketledger.sources.schemas import BASKET_LINES, ENRICHED_LINES
@@ -154,6 +154,48 @@ def control_stores(spark: SparkSession, folder: str, start=retail.YEAR_START, en
     return stores.control_stores(land(histories, f"{run_dir(spark, 'control_stores')}/histories"))
 
 
+def _histories(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    histories = stores.sales_histories(retail.clean_transactions(_lines(spark, folder)))
+    return land(histories, f"{run_dir(spark, name)}/histories")
+
+
+def trial_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Uplift of a trial from February to April over each store's control."""
+    return stores.trial_uplift(_histories(spark, folder, "trial_uplift"))
+
+
+def unusual_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    return stores.unusual_store_days(store_daily_baskets(spark, folder))
+
+
+def period_sales_summaries(
+    spark: SparkSession, folder: str, start=retail.YEAR_START, end=retail.YEAR_END, out_dir: str | None = None
+) -> DataFrame:
+    """Write a summary per store and day, and answer months, quarters and the whole range from these alone.
+
+    With an earlier run's ``out_dir``, only the days from ``start`` to ``end`` are replaced, as late lines
+    need.
+    """
+    path = f"{out_dir or run_dir(spark, 'period_sales_summaries')}/store_days"
+    days = summaries.store_day_summaries(retail.clean_transactions(_lines(spark, folder)), start, end)
+    writer = days.repartition("sale_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("sale_date").parquet(path)
+    stored = spark.read.schema(days.schema).parquet(path)
+    return summaries.period_sales(stored, summaries.calendar_periods(retail.YEAR_START, retail.YEAR_END))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.sales_cube(_lines(spark, folder), _segments(spark, folder))
+
+
+def brand_switching(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.brand_switching(enriched(spark, folder))
+
+
+def brand_alias_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    return brands.brand_alias_proposals(brand_counts_raw(spark, folder))
+
+
 def pack_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return retail.pack_size_distribution(_lines(spark, folder))
 
