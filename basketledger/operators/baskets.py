@@ -158,8 +158,11 @@ def one_hot_baskets(enriched: DataFrame) -> DataFrame:
             column = f"{brand}_{nth}"
         taken.add(column.lower())
         columns[brand] = column
-    per_basket = enriched.groupBy("txn").agg(F.collect_set("brand").alias("items"))
-    return per_basket.select("txn", *[F.array_contains("items", b).alias(c) for b, c in columns.items()])
+    # A basket without any brand has a row of false.
+    holds = [F.coalesce(F.bool_or(F.col("brand") == b), F.lit(False)).alias(c) for b, c in columns.items()]
+    if not holds:
+        return enriched.select("txn").distinct()
+    return enriched.groupBy("txn").agg(*holds)
 
 
 def item_baskets(enriched: DataFrame, cohort: Column | None = None) -> DataFrame:

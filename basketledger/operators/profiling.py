@@ -1,20 +1,16 @@
 """Data profiles: schema, missing values, numeric and text summaries.
 
 Each profile is a single aggregation over the table, unpivoted to one row per column. Exact
-quartiles use :func:`exact_quantiles`, which never gathers a column's values in one task.
+quartiles use :func:`exact_quantiles`, which shuffles only the values close to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from basketledger.session import run_dir
-from basketledger.sources.tables import land
+# Sketched quantiles are off by at most this share of the rows.
+SKETCH_ERROR = 1e-4
 
 
 def _long(row: DataFrame, names: list[str], value_name: str) -> DataFrame:
@@ -43,102 +39,53 @@ def null_counts(df: DataFrame, with_rows: bool = False) -> DataFrame:
     return out.withColumnRenamed("__rows", "row_count").select(*cols)
 
 
-def _running_counts(schema: T.StructType):
-    """Per partition of range-partitioned ``(column_name, value, w)`` rows, sorted within the
-    partition, emit the running count of each column's values inside the partition."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: dict[str, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = pdf["pid"].iloc[0]
-            cum = pdf.groupby("column_name", sort=False)["w"].cumsum()
-            offset = pdf["column_name"].map(lambda c: carry.get(c, 0))
-            pdf = pdf.assign(cum=cum + offset)
-            for c, last in pdf.groupby("column_name", sort=False)["cum"].max().items():
-                carry[c] = int(last)
-            pdf["pid"] = pid
-            yield pdf[[f.name for f in schema.fields]]
-
-    return run
-
+def _brackets(df: DataFrame, columns: list[str], probs: list[float]) -> list[tuple]:
+    """``(column, prob, position, low, high)``: values below and above the wanted position of each column.
 
-def exact_quantiles(long_values: DataFrame, probs: list[float]) -> DataFrame:
-    """Exact quantiles by linear interpolation at position ``p * (n - 1)`` (0-based) of the
-    ascending non-null values, for each ``column_name`` of ``(column_name, value)`` rows.
-
-    Distributed order statistics: values are counted per distinct value, range-partitioned and
-    sorted, a running count is taken inside each partition, and the per-partition totals (one
-    row per partition and column) give each partition's starting rank. Only the few rows holding
-    the wanted ranks are then kept. Returns ``(column_name, prob, quantile)``.
+    A sketch per column, twice its error to either side, gives the bounds.
     """
-    counts = (
-        long_values.filter(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
-    ranged = (
-        counts.repartitionByRange("column_name", "value")
-        .sortWithinPartitions("column_name", "value")
-        .withColumn("pid", F.spark_partition_id())
-    )
-    out_schema = T.StructType(
-        [
-            T.StructField("column_name", T.StringType()),
-            T.StructField("value", T.DoubleType()),
-            T.StructField("w", T.LongType()),
-            T.StructField("pid", T.IntegerType()),
-            T.StructField("cum", T.LongType()),
-        ]
-    )
-    running = ranged.select("column_name", "value", "w", "pid").mapInPandas(_running_counts(out_schema), out_schema)
-    # Ranks and partition totals must come from the same range partitioning, so it is landed once.
-    running = land(running, f"{run_dir(long_values.sparkSession, 'quantiles')}/running_counts")
-    part_totals = running.groupBy("column_name", "pid").agg(F.max("cum").alias("part_total"))
-    before = F.coalesce(
-        F.sum("part_total").over(
-            Window.partitionBy("column_name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
-    )
-    offsets = part_totals.select("column_name", "pid", before.alias("offset"), "part_total")
-    n = offsets.groupBy("column_name").agg(F.sum("part_total").alias("n"))
-    targets = (
-        n.select(F.col("column_name").alias("target_column"), "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"))
-        .select("target_column", "prob", (F.col("prob") * (F.col("n") - 1)).alias("pos"))
-        .select(
-            "target_column",
-            "prob",
-            "pos",
-            F.explode(F.array(F.floor("pos").cast("bigint"), F.ceil("pos").cast("bigint"))).alias("r"),
-        )
-        .distinct()
-    )
-    ranked = running.join(F.broadcast(offsets.drop("part_total")), ["column_name", "pid"]).select(
-        "column_name", "value", (F.col("offset") + F.col("cum") - F.col("w")).alias("first"), (F.col("offset") + F.col("cum")).alias("stop")
-    )
-    hits = ranked.join(
-        F.broadcast(targets),
-        (F.col("column_name") == F.col("target_column")) & (F.col("r") >= F.col("first")) & (F.col("r") < F.col("stop")),
-    ).select("column_name", "prob", "pos", "r", "value")
-    return hits.groupBy("column_name", "prob").agg(
-        (
-            F.min_by("value", "r")
-            + (F.first("pos") - F.floor(F.first("pos"))) * (F.max_by("value", "r") - F.min_by("value", "r"))
-        ).alias("quantile")
-    )
+    shares = [min(1.0, max(0.0, p + side * 2 * SKETCH_ERROR)) for p in probs for side in (-1, 1)]
+    numbers = [F.col(c).cast("double") for c in columns]
+    row = df.agg(*[F.struct(F.count(x), F.percentile_approx(x, shares, round(1 / SKETCH_ERROR))) for x in numbers]).first()
+    found = []
+    for column, (count, bounds) in zip(columns, row):
+        for i, p in enumerate(probs if count else []):
+            found.append((column, float(p), float(p * (count - 1)), bounds[2 * i], bounds[2 * i + 1]))
+    return found
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
+    """Exact quantiles by linear interpolation at position ``p * (n - 1)`` (0-based) of the ascending
+    non-null values of each column, as ``(column_name, prob, quantile)``.
+
+    A first pass brackets each wanted position between two values. A second one counts the values
+    below the bracket and keeps only those inside, some ten-thousandths of the rows, with equal ones
+    counted together. Columns without values have no rows.
+    """
+    brackets = _brackets(df, columns, probs)
+    schema = "column_name string, prob double, position double, below bigint"
+    if not brackets:
+        return df.sparkSession.createDataFrame([], "column_name string, prob double, quantile double")
+    value = lambda b: F.col(b[0]).cast("double")
+    below = df.agg(*[F.count_if(value(b) < b[3]) for b in brackets]).first()
+    wanted = df.sparkSession.createDataFrame([(*b[:3], n) for b, n in zip(brackets, below)], schema)
+    near = [
+        F.when(value(b).between(b[3], b[4]), F.struct(F.lit(b[0]).alias("column_name"), F.lit(b[1]).alias("prob"), value(b).alias("value")))
+        for b in brackets
+    ]
+    inside = df.select(F.inline(F.array_compact(F.array(*near)))).groupBy("column_name", "prob", "value").agg(F.count(F.lit(1)).alias("w"))
+    upto = F.col("below") + F.sum("w").over(Window.partitionBy("column_name", "prob").orderBy("value"))
+    ranked = inside.join(F.broadcast(wanted), ["column_name", "prob"]).withColumn("upto", upto)
+    # The values at the whole positions before and after the wanted one.
+    at = lambda position: F.min(F.when(F.col("upto") > position, F.col("value")))
+    low, high = at(F.floor("position")), at(F.ceil("position"))
+    part = F.first("position") - F.floor(F.first("position"))
+    return ranked.groupBy("column_name", "prob").agg((low + part * (high - low)).alias("quantile"))
 
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample standard deviation, min, exact quartiles and max per column, as
     doubles over the non-null values (dates are not accepted; convert them first)."""
-    long_values = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
-        ).alias("kv")
-    ).select("kv.column_name", "kv.value")
-    # One aggregation over the rows as they are: only the quartiles need a row per value.
     figures = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -151,11 +98,9 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         for c in columns
     ]
     moments = df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-    q =exact_quantiles(long_values, [0.25, 0.5, 0.75])
-    wide = q.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(name) for p, name in
-          ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
-    )
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    wide = exact_quantiles(df, columns, list(quartiles.values())).groupBy("column_name")
+    wide = wide.agg(*[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(name) for name, p in quartiles.items()])
     return moments.join(wide, "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )

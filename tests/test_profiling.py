@@ -1,8 +1,9 @@
 """Numeric summaries against hand-worked values, however the rows are partitioned."""
 
+import numpy as np
 import pytest
 
-from basketledger.operators.profiling import describe_numeric
+from basketledger.operators.profiling import describe_numeric, exact_quantiles
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
@@ -18,3 +19,13 @@ def test_numeric_summary_matches_hand_worked_values(spark, partitions):
 def test_numeric_summary_of_an_empty_table(spark):
     df = spark.createDataFrame([], "n long")
     assert [tuple(r) for r in describe_numeric(df, ["n"]).collect()] == [("n", 0, *[None] * 7)]
+
+
+def test_quantiles_of_many_values_are_exact(spark):
+    draw = np.random.default_rng(4)
+    columns = {"even": draw.random(60_000), "steps": draw.integers(0, 5, 60_000).astype(float), "steep": draw.lognormal(0, 9, 60_000)}
+    rows = zip(*[c.tolist() for c in columns.values()])
+    df = spark.createDataFrame(list(rows), "even double, steps double, steep double").repartition(5)
+    probs = [0, 0.0001, 0.25, 1 / 3, 0.5, 0.999, 1]
+    found = {(r.column_name, r.prob): r.quantile for r in exact_quantiles(df, list(columns), probs).collect()}
+    assert found == {(c, p): pytest.approx(np.quantile(v, p), rel=1e-12) for c, v in columns.items() for p in probs}
