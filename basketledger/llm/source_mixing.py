@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from basketledger.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANGES = 1 << 16
+# Ranges of keys per factor of e. None holds more than e**-1 / RANGES of a source, whatever its weights.
+RANGES = 1 << 13
 MIX_COLUMNS = ["mix_size", "mix_source_size", "mix_target", "mix_copies"]
 
 
@@ -34,7 +35,7 @@ def _drawn(docs: DataFrame, weight: Column, seed: int) -> dict[str, Column]:
     return {
         "_size": F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("long"),
         "_key": key,
-        "_range": F.floor((1 - F.exp(-key)) * RANGES).cast("int"),
+        "_range": F.floor(F.log(key) * RANGES).cast("int"),
     }
 
 
