@@ -25,6 +25,8 @@ from basketledger.sources.schemas import CONTRACT_KEY
 
 # Contracts this many instalments behind, or more, share one bucket.
 LAST_BUCKET = 4
+# Months that the risk of a missed payment is learned from, and how many contracts the mean rate counts for.
+RISK_HISTORY, RISK_PRIOR = 12, 20
 # A payment may be this many days off the instalment it was meant for.
 MOST_DAYS_OFF = 15
 
@@ -100,6 +102,38 @@ def first_miss_survival(contracts: DataFrame, payments: DataFrame, as_of=DEFAULT
     )
 
 
+def missed_payment_risk(contracts: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How likely each contract with an instalment in the month after ``as_of``, a month end, is to miss it.
+
+    A contract's record before a month is what it did in the three months before (paid, missed, not yet
+    bought) and the share of its instalments missed so far, in fifths. The risk is the share of
+    contracts with the same record that missed their month, over the last ``RISK_HISTORY`` months, drawn
+    towards the overall share where few had that record. There are at most some hundred records.
+    """
+    known = payments.filter(F.col("date_payment") <= as_date(as_of))
+    target = month_index(as_date(as_of)) + 1
+    bought, month = month_index(F.col("date_purch")), F.col("month")
+    months = F.sequence(F.greatest(bought + 1, target - RISK_HISTORY), F.least(bought + F.col("qu_inst") - 1, target))
+    rows = (
+        contracts.filter((F.col("qu_inst") >= 2) & F.col("date_purch").isNotNull())
+        .filter((bought < target) & (bought + F.col("qu_inst") - 1 >= F.greatest(bought + 1, target - RISK_HISTORY)))
+        .join(paid_months(known), CONTRACT_KEY, "left")
+        .withColumn("paid_months", F.coalesce("paid_months", F.array().cast("array<int>")))
+        .select(*CONTRACT_KEY, bought.alias("bought"), "paid_months", F.explode(months).alias("month"))
+    )
+    paid = lambda m: F.array_contains("paid_months", m)
+    lately = [F.when(month - k < F.col("bought"), "-").when(paid(month - k), "p").otherwise("m") for k in (1, 2, 3)]
+    so_far = F.size(F.filter("paid_months", lambda m: (m >= F.col("bought")) & (m < month)))
+    fifths = F.round(5 * so_far / (month - F.col("bought"))).cast("int")
+    rows = rows.select(*CONTRACT_KEY, "month", F.concat(*lately, fifths.cast("string")).alias("record"), (~paid(month)).cast("int").alias("missed"))
+    past = rows.filter(month < target)
+    overall = past.agg(F.coalesce(F.avg("missed"), F.lit(0.5)).alias("overall"))
+    rates = past.groupBy("record").agg(F.count(F.lit(1)).alias("n"), F.sum("missed").alias("misses"))
+    found = rows.filter(month == target).join(F.broadcast(rates), "record", "left").crossJoin(F.broadcast(overall))
+    n, misses = F.coalesce("n", F.lit(0)), F.coalesce("misses", F.lit(0))
+    return found.select(*CONTRACT_KEY, ((misses + RISK_PRIOR * F.col("overall")) / (n + RISK_PRIOR)).alias("risk"))
+
+
 def collection_list(contracts: DataFrame, payments: DataFrame, buyers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per buyer with overdue instalments, over all contracts that the buyer holds.
 

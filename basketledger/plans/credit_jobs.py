@@ -153,6 +153,10 @@ def first_miss_survival(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     return arrears.first_miss_survival(_contracts(spark, folder), _payments(spark, folder), as_of)
 
 
+def missed_payment_risk(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return arrears.missed_payment_risk(_contracts(spark, folder), _payments(spark, folder), as_of)
+
+
 def collection_list(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     buyers = read_table(spark, folder, "contract_buyers")
     return arrears.collection_list(_contracts(spark, folder), _payments(spark, folder), buyers, as_of)

@@ -2,10 +2,13 @@
 
 import datetime as dt
 import itertools
+import os
 
+import numpy as np
 import pytest
 
-from basketledger.operators import arrears, contract_versions
+from basketledger.operators import arrears, contract_versions, credit
+from basketledger.plans import credit_jobs
 from basketledger.sources.schemas import CREDIT_CONTRACTS, CREDIT_PAYMENTS
 
 D = dt.date
@@ -86,3 +89,37 @@ def test_history_is_the_same_in_any_order_of_feeds(spark, scratch):
     paid = payments(spark, [(1, 1, D(2020, 3, 31), 1), (1, 2, D(2020, 2, 1), 2), (1, 2, None, 3)])
     found = contract_versions.with_version_in_force(paid, versions, "date_payment").collect()
     assert {(r.payment, r.version and r.version.inst) for r in found} == {(1, 11), (2, None), (3, None)}
+
+
+def test_risks_of_the_next_month(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    found = {(r.merchant_id, r.contract_number): r.risk for r in credit_jobs.missed_payment_risk(spark, folder).collect()}
+    paid = credit_jobs._payments(spark, folder).where("date_payment between '2020-05-01' and '2020-05-31'").collect()
+    paid = {(r.merchant_id, r.contract_number) for r in paid}
+    missed, kept = (np.array([risk for key, risk in found.items() if (key in paid) == side]) for side in (False, True))
+    above = (missed[:, None] > kept).mean() + (missed[:, None] == kept).mean() / 2
+    assert above > 0.75 and abs(np.mean(list(found.values())) - len(missed) / len(found)) < 0.05
+    later = credit_jobs._payments(spark, folder).where("date_payment <= '2020-04-30'")
+    again = arrears.missed_payment_risk(credit_jobs._contracts(spark, folder), later).collect()
+    assert {(r.merchant_id, r.contract_number): r.risk for r in again} == found
+
+
+def test_risk_without_earlier_months(spark):
+    c = contracts(spark, [(1, 1, 1, D(2020, 4, 2), 6, 10), (1, 2, 1, D(2020, 5, 2), 6, 10), (1, 3, 1, D(2019, 11, 2), 6, 10)])
+    assert [tuple(r) for r in arrears.missed_payment_risk(c, payments(spark, [])).filter("contract_number < 3").collect()] == [(1, 1, 1.0)]
+
+
+def test_a_refund_does_not_reopen_an_instalment(spark):
+    c = contracts(spark, [(1, 1, 1, D(2020, 1, 5), 3, 100)])
+    p = payments(spark, [(1, 1, D(2020, 1, 10), 200), (1, 1, D(2020, 2, 5), -100), (1, 1, D(2020, 3, 10), 200)])
+    rows = credit.instalment_settlement(c, p, D(2020, 4, 30)).orderBy("instalment").collect()
+    assert [(r.settled_on, r.months_late, r.status) for r in rows] == [
+        (D(2020, 1, 10), 0, "settled"), (D(2020, 1, 10), 0, "settled"), (D(2020, 3, 10), 0, "settled"),
+    ]
+
+
+def test_rerunning_one_month_end_keeps_the_others(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    whole = sorted(map(str, credit_jobs.vintage_arrears(spark, folder, out_dir=scratch).collect()))
+    march = D(2019, 3, 31)
+    assert sorted(map(str, credit_jobs.vintage_arrears(spark, folder, march, march, out_dir=scratch).collect())) == whole

@@ -99,3 +99,9 @@ def test_price_tests_compare_the_right_groups(spark):
         assert (r.n_a, r.n_b, r.n_overlap) == (n, k, overlap)
         assert [r.mean_a, r.mean_b, r.t, r.dof] == pytest.approx([m, o, (m - o) / error, dof])
         assert r.significant == (r.p_value < 0.05)
+
+
+def test_the_smallest_of_equally_good_controls(spark):
+    rows = [(i, [float(x * (i + 1)) for x in (3, 5, 4, 8)], 20.0 * (i + 1)) for i in (4, 2, 7)] + [(1, [8.0, 1.0, 4.0, 3.0], 16.0)]
+    found = stores.control_stores(spark.createDataFrame(rows, "store_nbr int, history array<double>, sales double"))
+    assert {r.store_nbr: r.control_store for r in found.collect() if r.store_nbr > 1} == {2: 4, 4: 2, 7: 2}
