@@ -9,6 +9,7 @@ bounded sample of labelled texts.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,139 +22,175 @@ from basketledger.llm.labelled import bounded_sample, held_out
 from basketledger.llm.scratch import Scratch
 
 UNDETERMINED = "und"
-LONGEST_PIECE = 8
-LONGEST_WORD = 48
+CELLS = 1 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+INSIDE = re.compile(rb"[ \t\n\v\f\r]?[^ \t\n\v\f\r]+")
 
 
 def read_vocabulary(path: str) -> list[bytes]:
-    """Pieces of a rank file (base64 piece and rank per line), without capitals and long pieces."""
+    """Pieces of a rank file (base64 piece and rank per line) that can stand in a lower-cased word.
+
+    That leaves out capitals, and white space after the first byte. All single bytes are pieces.
+    """
     with open(path, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
-    pieces |= {bytes([b]) for b in range(256)}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower())
+    return sorted({p for p in pieces if p == p.lower() and INSIDE.fullmatch(p)} | {bytes([b]) for b in range(256)})
 
 
 class Pieces:
-    """A vocabulary for lookups, as sorted integers for each length of piece."""
-
-    def __init__(self, pieces: list[bytes]):
-        self.by_length = []
-        for n in range(1, LONGEST_PIECE + 1):
-            own = sorted((int.from_bytes(p, "big"), i) for i, p in enumerate(pieces) if len(p) == n)
-            self.by_length.append((np.array([c for c, _ in own], np.uint64), np.array([i for _, i in own], np.int64)))
+    """A vocabulary for lookups from the last byte of a piece to its first.
 
-    def find(self, codes: np.ndarray, n: int) -> np.ndarray:
-        """Piece numbers of ``codes``, integers of ``n`` bytes each; -1 where there is no such piece."""
-        known, numbers = self.by_length[n - 1]
-        if not len(known):
-            return np.full(len(codes), -1)
-        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-        return np.where(known[at] == codes, numbers[at], -1)
-
-
-def _distinct_words(buffer: np.ndarray, offsets: np.ndarray):
-    """Distinct lower-cased words as rows of bytes after a space, by length, with where they stand.
+    For each length it holds the sorted hashes of all endings of pieces, and the piece that each one
+    is, or -1 if it only ends longer ones.
+    """
 
-    Yields ``(letters, word_numbers)``; also returns, first, the word number and text of every word.
-    Words above ``LONGEST_WORD`` bytes count as several words.
+    def __init__(self, pieces: list[bytes]):
+        self.longest = max(map(len, pieces))
+        endings: list[dict[int, int]] = [{} for _ in range(self.longest)]
+        for number, piece in enumerate(pieces):
+            code = 0
+            for n, byte in enumerate(reversed(piece)):
+                code = (code * ta.BASE + byte + 1) % 2**64
+                endings[n].setdefault(code, -1)
+            endings[n][code] = number
+        self.endings = []
+        for own in endings:
+            codes = np.array(sorted(own), np.uint64)
+            self.endings.append((codes, np.array([own[int(c)] for c in codes], np.int64)))
+
+    def ending_at(self, letters: np.ndarray, end: int, first: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """All pieces that end before column ``end``, for the words from row ``first`` on.
+
+        Yields, for each length, the rows that have such a piece, and its number.
+        """
+        rows = np.arange(first, len(letters))
+        code = np.zeros(len(rows), np.uint64)
+        for n in range(1, min(end, self.longest) + 1):
+            known, numbers = self.endings[n - 1]
+            code = code * np.uint64(ta.BASE) + letters[rows, end - n] + np.uint64(1)
+            at = np.minimum(np.searchsorted(known, code), len(known) - 1)
+            found = known[at] == code
+            rows, code, number = rows[found], code[found], numbers[at[found]]
+            if not len(rows):
+                return
+            whole = number >= 0
+            yield n, rows[whole], number[whole]
+
+
+def _distinct_words(buffer: np.ndarray, offsets: np.ndarray, longest: int | None = None):
+    """Distinct lower-cased words as rows of bytes after a space, with where they stand.
+
+    Returns the word number and text of every word, and groups of ``(letters, lengths, word_numbers)``
+    of bounded size, shorter words first; what follows a shorter word in its row means nothing. Words
+    above ``longest`` bytes count as several words.
     """
     starts, ends, texts = ta.find_words(buffer, offsets)
-    parts = -(-(ends - starts) // LONGEST_WORD)
-    if len(parts) and parts.max() > 1:
+    if longest and len(starts):
+        parts = -(-(ends - starts) // longest)
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts, texts = np.repeat(starts, parts) + nth * LONGEST_WORD, np.repeat(texts, parts)
-        ends = np.minimum(np.repeat(ends, parts), starts + LONGEST_WORD)
+        starts, texts = np.repeat(starts, parts) + nth * longest, np.repeat(texts, parts)
+        ends = np.minimum(np.repeat(ends, parts), starts + longest)
     _, first, number = np.unique(
         ta.hash_spans(buffer, starts, ends, ta.LOWERED), return_index=True, return_inverse=True
     )
     starts, lengths = starts[first], (ends - starts)[first]
-    groups = []
-    for n in np.unique(lengths):
-        own = np.flatnonzero(lengths == n)
-        letters = np.full((len(own), n + 1), 32, np.uint8)
-        letters[:, 1:] = LOWER[buffer[starts[own][:, None] + np.arange(n)]]
-        groups.append((letters, own))
+    order = np.argsort(lengths, kind="stable")
+    padded = np.r_[buffer, np.zeros(lengths.max(initial=0), np.uint8)]
+    groups, i = [], 0
+    while i < len(order):
+        shortest = lengths[order[i]]
+        j = int(np.searchsorted(lengths[order], min(2 * shortest, shortest + 64), "right"))
+        j = min(j, i + max(1, CELLS // int(2 * shortest)))
+        own = order[i:j]
+        width = lengths[own[-1]]
+        letters = np.full((len(own), width + 1), 32, np.uint8)
+        letters[:, 1:] = LOWER[np.lib.stride_tricks.sliding_window_view(padded, width)[starts[own]]]
+        groups.append((letters, lengths[own] + 1, own))
+        i = j
     return number, texts, groups
 
 
-def _piece_grid(letters: np.ndarray, pieces: Pieces) -> list[list[np.ndarray]]:
-    """For each end and length, the piece number that each word has there."""
-    wide = letters.astype(np.uint64)
-    grid = []
-    for end in range(1, letters.shape[1] + 1):
-        code, row = np.zeros(len(letters), np.uint64), []
-        for n in range(1, min(end, LONGEST_PIECE) + 1):
-            code = code + (wide[:, end - n] << np.uint64(8 * (n - 1)))
-            row.append(pieces.find(code, n))
-        grid.append(row)
-    return grid
-
-
-def _forward(grid: list[list[np.ndarray]], model: np.ndarray) -> list[np.ndarray]:
-    """Sums over the segmentations of each beginning of the words; last row of ``model`` is zero."""
-    sums = [np.ones((len(grid[0][0]), *model.shape[1:]))]
-    for end, row in enumerate(grid, 1):
-        sums.append(sum(sums[end - n] * model[number] for n, number in enumerate(row, 1)))
-    return sums
-
+def _log_chances(letters: np.ndarray, lengths: np.ndarray, pieces: Pieces, logs: np.ndarray) -> np.ndarray:
+    """Log-probability of every word in each language, summed over all its segmentations.
 
-def _expected_counts(grid, model: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    ``logs`` has a row for each piece and a column for each language.
+    """
+    sums: list[np.ndarray | None] = [np.zeros((len(letters), logs.shape[1]))]
+    total = np.zeros_like(sums[0])
+    for end in range(1, letters.shape[1] + 1):
+        first = int(np.searchsorted(lengths, end))
+        here = np.full_like(total, -np.inf)
+        for n, rows, number in pieces.ending_at(letters, end, first):
+            here[rows] = np.logaddexp(here[rows], sums[end - n][rows] + logs[number])
+        done = slice(first, int(np.searchsorted(lengths, end, "right")))
+        total[done] = here[done]
+        sums.append(here)
+        if end >= pieces.longest:
+            sums[end - pieces.longest] = None
+    return total
+
+
+def _expected_counts(letters: np.ndarray, lengths: np.ndarray, pieces: Pieces, logs: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """How often each piece is used, over all segmentations, by words that occur ``weight`` times."""
-    counts = np.zeros(len(model))
-    forward = _forward(grid, model)
-    back = [None] * len(grid) + [np.ones_like(forward[0])]
-    for start in range(len(grid) - 1, -1, -1):
-        reach = range(1, min(LONGEST_PIECE, len(grid) - start) + 1)
-        back[start] = sum(back[start + n] * model[grid[start + n - 1][n - 1]] for n in reach)
-    scale = weight / forward[-1]
-    for end, row in enumerate(grid, 1):
-        for n, number in enumerate(row, 1):
-            used = number >= 0
-            share = forward[end - n][used] * model[number[used]] * back[end][used] * scale[used]
-            counts += np.bincount(number[used], share, len(counts))
+    ahead, steps = [np.zeros(len(letters))], []
+    for end in range(1, letters.shape[1] + 1):
+        steps.append(list(pieces.ending_at(letters, end, int(np.searchsorted(lengths, end)))))
+        ahead.append(np.full(len(letters), -np.inf))
+        for n, rows, number in steps[-1]:
+            ahead[end][rows] = np.logaddexp(ahead[end][rows], ahead[end - n][rows] + logs[number])
+    behind = np.where(np.arange(len(ahead))[:, None] == lengths, 0.0, -np.inf)
+    total = np.stack(ahead)[lengths, np.arange(len(letters))]
+    counts = np.zeros(len(logs))
+    for end in range(len(steps), 0, -1):
+        for n, rows, number in steps[end - 1]:
+            after = behind[end][rows] + logs[number]
+            behind[end - n][rows] = np.logaddexp(behind[end - n][rows], after)
+            share = np.exp(ahead[end - n][rows] + after - total[rows]) * weight[rows]
+            counts += np.bincount(number, share, len(counts))
     return counts
 
 
-def train(labelled: DataFrame, vocabulary: list[bytes], per_language: int = 1500, passes: int = 2) -> dict:
+def train(
+    labelled: DataFrame, vocabulary: list[bytes], per_language: int = 1500, passes: int = 2, longest_word: int = 256
+) -> dict:
     """Piece probabilities per language from rows of ``(doc_id, text, lang)``.
 
-    Learns from about ``per_language`` texts of each non-null language. The model holds one number
+    Learns from about ``per_language`` texts of each non-null language, in which words above
+    ``longest_word`` bytes count as several; texts to identify have no such limit. The model holds one number
     per language and piece, so its size is bounded by the vocabulary, whatever the corpus.
     """
     scratch = Scratch(labelled.sparkSession, "language-id")
     sample = scratch.land(bounded_sample(labelled.where("lang is not null and text is not null"), "lang", per_language, scratch))
     languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
-    model = np.ones((len(vocabulary) + 1, len(languages))) / len(vocabulary)
-    model[-1] = 0
+    model = np.ones((len(vocabulary), len(languages))) / len(vocabulary)
     for _ in range(passes):
         counts = np.full_like(model, 0.01)
         found = sample.select("text", "lang").mapInArrow(
-            _count_pieces(vocabulary, languages, model), "lang int, piece int, n double"
+            _count_pieces(vocabulary, languages, np.log(model), longest_word), "lang int, piece int, n double"
         )
         total = found.groupBy("lang", "piece").agg(F.sum("n").alias("n")).toArrow()
         np.add.at(counts, (total["piece"].to_numpy(), total["lang"].to_numpy()), total["n"].to_numpy())
-        counts[-1] = 0
-        model = counts / np.maximum(counts.sum(0), 1e-300)
+        model = counts / counts.sum(0)
     return {"languages": languages, "pieces": vocabulary, "model": model}
 
 
-def _count_pieces(vocabulary: list[bytes], languages: list[str], model: np.ndarray):
+def _count_pieces(vocabulary: list[bytes], languages: list[str], logs: np.ndarray, longest_word: int):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, counts = Pieces(vocabulary), np.zeros_like(model)
+        pieces, counts = Pieces(vocabulary), np.zeros_like(logs)
         place = {name: i for i, name in enumerate(languages)}
         for batch in batches:
             own = np.array([place[x] for x in batch.column("lang").to_pylist()], np.int64)
             for first, end, buffer, offsets in ta.slices(batch.column("text"), ta.BLOCK):
-                number, texts, groups = _distinct_words(buffer, offsets)
+                number, texts, groups = _distinct_words(buffer, offsets, longest_word)
                 weight = np.zeros((number.max(initial=-1) + 1, len(languages)))
                 np.add.at(weight, (number, own[first:end][texts]), 1)
-                for letters, words in groups:
+                for letters, lengths, words in groups:
                     for k in np.flatnonzero(weight[words].any(0)):
-                        own_words = weight[words, k] > 0
-                        grid = _piece_grid(letters[own_words], pieces)
-                        counts[:, k] += _expected_counts(grid, model[:, k], weight[words[own_words], k])
+                        used = weight[words, k] > 0
+                        counts[:, k] += _expected_counts(
+                            letters[used], lengths[used], pieces, logs[:, k], weight[words[used], k]
+                        )
         piece, lang = np.nonzero(counts)
         yield pa.RecordBatch.from_pydict(
             {"lang": lang.astype(np.int32), "piece": piece.astype(np.int32), "n": counts[piece, lang]}
@@ -173,16 +210,15 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, pieces, chance = shared.value["languages"], Pieces(shared.value["pieces"]), shared.value["model"]
+        languages, pieces, chances = shared.value["languages"], Pieces(shared.value["pieces"]), np.log(shared.value["model"])
         for batch in batches:
             names, best = [], []
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
             for first, end, buffer, offsets in ta.slices(batch.column("text")):
                 number, texts, groups = _distinct_words(buffer, offsets)
                 logs = np.zeros((number.max(initial=-1) + 1, len(languages)))
-                for letters, words in groups:
-                    sums = _forward(_piece_grid(letters, pieces), chance)[-1]
-                    logs[words] = np.log(np.maximum(sums, 1e-300))
+                for letters, lengths, words in groups:
+                    logs[words] = _log_chances(letters, lengths, pieces, chances)
                 total = np.stack([ta.per_text(x[number], texts, end - first) for x in logs.T], 1)
                 share = np.exp(total - total.max(1, keepdims=True))
                 sure = lettered[first:end]

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 
 
 def byte_set(characters: bytes) -> np.ndarray:
@@ -37,7 +37,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
         _powers = tuple(
             np.multiply.accumulate(np.r_[np.uint64(1), np.full(max(n, BLOCK), base, np.uint64)])
-            for base in (_BASE, pow(_BASE, -1, 2**64))
+            for base in (BASE, pow(BASE, -1, 2**64))
         )
     return _powers
 
@@ -106,7 +106,7 @@ def window_hashes(words: np.ndarray, texts: np.ndarray, n: int) -> tuple[np.ndar
     count = len(words) - n + 1
     total = np.zeros(count, np.uint64)
     for k in range(n):
-        total = total * np.uint64(_BASE) + words[k : k + count]
+        total = total * np.uint64(BASE) + words[k : k + count]
     first = np.flatnonzero(texts[:count] == texts[n - 1 :])
     return mix(total[first]), first
 
