@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,27 +45,32 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if len(self.hashes) > CACHED_WORDS:
-            self._forget()
         found, sizes = [self.ids], []
         for i in range(0, len(words), 4096):
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(words[i : i + 4096], add_special_tokens=False)]
             sizes.extend(map(len, ids))
-            found.append(np.fromiter((x for own in ids for x in own), np.uint32))
+            found.append(np.fromiter(chain.from_iterable(ids), np.uint32))
         sizes = np.array(sizes, np.int64)
-        hashes = np.r_[self.hashes, hashes]
-        at = np.r_[self.at, len(self.ids) + np.cumsum(sizes) - sizes]
-        order = np.argsort(hashes)
-        self.hashes, self.at, self.sizes = hashes[order], at[order], np.r_[self.sizes, sizes][order]
+        place = np.searchsorted(self.hashes, hashes)
+        self.at = np.insert(self.at, place, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.hashes, self.sizes = np.insert(self.hashes, place, hashes), np.insert(self.sizes, place, sizes)
         self.ids = np.concatenate(found)
 
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.flatnonzero(self.hashes[place] != hashes)
+
     def encode(self, buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
         starts, ends, texts = ta.find_words(buffer, offsets)
         hashes, first, number = np.unique(ta.hash_spans(buffer, starts, ends), return_index=True, return_inverse=True)
-        if len(self.hashes) + len(hashes) > 2 * CACHED_WORDS:
+        new = self._unknown(hashes)
+        if len(self.hashes) + len(new) > CACHED_WORDS:
+            # All words of these texts are new again, also those known until now.
             self._forget()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+            new = np.arange(len(hashes))
         if len(new):
             text = buffer.tobytes()
             own = first[new]
