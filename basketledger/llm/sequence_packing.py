@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -82,6 +83,16 @@ class WordEncoder:
         return ids, np.bincount(texts, sizes, len(offsets) - 1).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, changed: int) -> WordEncoder:
+    return WordEncoder(path)
+
+
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of the tokenizer file at ``path``, with the words that this Python worker has met so far."""
+    return _encoder(path, os.stat(path).st_mtime_ns)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
     """Tokenise every text, close it with ``end_id``, and cut what is longer than ``length``.
 
@@ -90,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0,
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for first, end, buffer, offsets in ta.slices(batch.column("text"), ta.BLOCK):
                 ids, sizes = encoder.encode(buffer, offsets)
