@@ -17,14 +17,16 @@ _CSV_OPTIONS = {
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
 }
+# Values may hold line breaks, so a part file cannot be split: one task reads it whole.
+ROWS_IN_A_FILE = 500_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV part files with a header and no index column.
+    """Write ``df`` as CSV part files with a header and no index column, of at most ``ROWS_IN_A_FILE`` rows.
 
     NULL becomes an empty field and the empty string a quoted empty field, so the two stay apart.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_IN_A_FILE)
     for key, value in _CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)

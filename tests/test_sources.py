@@ -6,7 +6,10 @@ import os
 import zipfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from basketledger.plans.retail_jobs import import_till_workbooks
+from basketledger.sources import csv
 from basketledger.sources.csv import read_csv, write_csv
 from basketledger.sources.schemas import BASKET_LINES, ENRICHED_LINES
 from basketledger.sources import workbook
@@ -29,6 +32,14 @@ def test_csv_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
 
 
+def test_csv_part_files_stay_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_IN_A_FILE", 3)
+    path = os.path.join(scratch, "small")
+    write_csv(spark.range(10).coalesce(1), path)
+    files = read_csv(spark, path, spark.range(1).schema).groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [1, 3, 3, 3]
+
+
 def _workbook(rows):
     cells = []
     for r, values in enumerate(rows, start=1):
