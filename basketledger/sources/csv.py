@@ -24,9 +24,10 @@ ROWS_IN_A_FILE = 500_000
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV part files with a header and no index column, of at most ``ROWS_IN_A_FILE`` rows.
 
+    The files are compressed with gzip, which :func:`read_csv` and other CSV readers undo by their names.
     NULL becomes an empty field and the empty string a quoted empty field, so the two stay apart.
     """
-    writer = df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_IN_A_FILE)
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_IN_A_FILE).option("compression", "gzip")
     for key, value in _CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)

@@ -1,6 +1,7 @@
 """Round trips through CSV part files and workbooks written here."""
 
 import datetime as dt
+import gzip
 import io
 import os
 import zipfile
@@ -40,6 +41,15 @@ def test_csv_part_files_stay_small(spark, scratch, monkeypatch):
     assert sorted(r["count"] for r in files) == [1, 3, 3, 3]
 
 
+def test_csv_files_are_compressed(spark, scratch):
+    path = os.path.join(scratch, "compressed")
+    write_csv(spark.range(1000).select(F.lit("YOUNG SINGLES/COUPLES").alias("lifestage")).coalesce(1), path)
+    (file,) = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert os.path.getsize(os.path.join(path, file)) < 1000
+    with gzip.open(os.path.join(path, file), "rt") as lines:
+        assert lines.read().splitlines() == ["lifestage"] + ["YOUNG SINGLES/COUPLES"] * 1000
+
+
 def _workbook(rows):
     cells = []
     for r, values in enumerate(rows, start=1):
