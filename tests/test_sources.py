@@ -121,6 +121,39 @@ def test_sheet_rows_cell_forms():
     assert rows == [(1, {0: "a", 2: "3", 3: "4"}), (2, {26: "x y", 27: "shared & kept"}), (3, {})]
 
 
+def _sheet(rows: str) -> bytes:
+    sheet = f'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{rows}</sheetData></worksheet>'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("xl/workbook.xml", '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"/>')
+        zf.writestr("xl/worksheets/sheet1.xml", sheet)
+        zf.writestr("xl/sharedStrings.xml", '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><si><t>s</t></si></sst>')
+    return buf.getvalue()
+
+
+# Made-up rows: a styled empty cell, an escaped and an empty text, a shared string.
+USUAL = ('<row r="1" spans="1:3"><c r="A1" s="1"/><c r="B1"><v>2.5</v></c><c r="C1" t="inlineStr"><is><t>a &amp; b</t></is></c></row>\n'
+         '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="AA2" t="inlineStr"><is><t xml:space="preserve"></t></is></c></row>')
+USUAL_CELLS = [(1, {1: "2.5", 2: "a & b"}), (2, {0: "s", 26: ""})]
+
+
+def test_usual_sheets_are_read_without_building_elements(monkeypatch):
+    monkeypatch.setattr(workbook, "_parsed_rows", None)
+    assert list(workbook.sheet_rows(_sheet(USUAL))) == USUAL_CELLS
+
+
+def test_unusual_rows_are_read_too():
+    for row, cells in {
+        '<row r="3"/>': {},
+        '<row r="3"><c r="A3"><f>1+1</f><v>2</v></c></row>': {0: "2"},
+        '<row r="3"><c r="A3"><v></v></c><c><v>4</v></c></row>': {1: "4"},
+        '<row r="3"><!-- <c r="B3"><v>1</v></c> --><c r="A3"><v><![CDATA[5]]></v></c></row>': {0: "5"},
+    }.items():
+        last = '<row r="4"><c r="A4"><v>7</v></c></row>'
+        assert list(workbook.sheet_rows(_sheet(USUAL + row + last))) == [*USUAL_CELLS, (3, cells), (4, {0: "7"})]
+        assert list(workbook.sheet_rows(_sheet(USUAL + row))) == [*USUAL_CELLS, (3, cells)]
+
+
 def test_import_loses_no_row(spark, scratch):
     # Made-up faults: an amount between two cents, and a workbook without a qty column.
     sound = [1, 43282, 5, 1000, 7, 3, "Kettle 175g", 2, 4.2000000000000002]
