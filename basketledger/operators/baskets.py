@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketledger.functions.text import itemset_label
 from basketledger.operators.retail import top_k
+from basketledger.session import row_parts
 
 
 # Consecutive line_seq ids whose lines of one basket are counted in one task.
@@ -25,8 +26,13 @@ def _branded(enriched: DataFrame) -> DataFrame:
 
 
 def basket_breadth(enriched: DataFrame) -> DataFrame:
-    """Number of baskets holding 0, 1, 2, ... distinct brands."""
-    per_basket = enriched.groupBy("txn").agg(F.count_distinct("brand").alias("brands"))
+    """Number of baskets holding 0, 1, 2, ... distinct brands.
+
+    Most baskets are short, so lines are dealt out before they are grouped. A long basket is dealt by its brands.
+    """
+    parts = row_parts(enriched)
+    brands = enriched.select("txn", "brand").repartition(parts, "txn", "brand").distinct()
+    per_basket = brands.repartition(parts, "txn").groupBy("txn").agg(F.count("brand").alias("brands"))
     return per_basket.groupBy("brands").agg(F.count(F.lit(1)).alias("baskets"))
 
 

@@ -168,3 +168,11 @@ def test_results_survive_repartitioning(sample):
     a = sorted(map(tuple, baskets.brand_pairs_unordered(sample).collect()))
     b = sorted(map(tuple, baskets.brand_pairs_unordered(sample.repartition(3)).collect()))
     assert a == b
+
+
+def test_breadth_groups_lines_within_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "row_parts", lambda table: 37)
+    lines = spark.createDataFrame([(1, "A"), (1, "B"), (1, "A"), (2, None), (3, "A"), (3, None)], "txn long, brand string")
+    breadth = baskets.basket_breadth(lines)
+    assert {tuple(r) for r in breadth.collect()} == {(0, 1), (1, 1), (2, 1)}
+    assert "RepartitionByExpression [txn#" in (plan := breadth._jdf.queryExecution().optimizedPlan().toString()) and ", 37" in plan

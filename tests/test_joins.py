@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketledger.operators.joins import hot_key_values, salted_lookup
+from basketledger.session import row_parts
 
 
 def fact_rows(hot_copies):
@@ -30,3 +31,8 @@ def test_hot_keys_are_bounded_by_share(spark):
     assert hot_key_values(fact, "card", 0.3) == [7]
     assert sorted(hot_key_values(fact, "card", 0.0)) == [0, 1, 2, 3, 4, 7]
     assert hot_key_values(fact, "card", 0.3, min_rows=201) == []
+
+
+def test_row_parts_grow_with_the_table(spark):
+    assert row_parts(spark.range(100_000), 100) == 1001
+    assert row_parts(spark.range(1), 100) == spark.sparkContext.defaultParallelism
