@@ -145,3 +145,9 @@ def test_ledger_month_with_many_equal_payments(spark, frames, ledger):
     assert sum(r.paid for r in rows) == 42 * 50 + 70
     charged = [r for r in rows if r.amount_due != 0]
     assert len(charged) == 1 and (charged[0].date_payment, charged[0].paid, charged[0].amount_due) == (D(2019, 9, 3), 70, 100)
+
+
+def test_corrected_ledger_sorts_small_partitions(frames, monkeypatch):
+    monkeypatch.setattr(credit, "row_parts", lambda table, at_most: 37)
+    plan = credit.payment_ledger_corrected(*frames)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [merchant_id#" in plan and ", 37" in plan
