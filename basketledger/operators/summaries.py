@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketledger.functions.dates import as_date, month_start, serial_to_date
 from basketledger.operators.joins import salted_lookup
 from basketledger.operators.retail import YEAR_END, YEAR_START
+from basketledger.session import row_parts
 
 CUBE = ["store_nbr", "month", "lifestage", "tier"]
 # 2**12 registers estimate distinct cards to about 1.6 %.
@@ -74,13 +75,17 @@ def sales_cube(lines: DataFrame, segments: DataFrame) -> DataFrame:
     sums = rows.groupBy(*CUBE).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("qty").cast("bigint").alias("units"), F.sum("tot_sales").alias("sales")
     )
-    counts = []
+    counts, parts = [], row_parts(lines, 100_000)
     for key, name in (("txn", "baskets"), ("card", "customers")):
         cells = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*CUBE)).alias("cells"))
         once = cells.filter(F.size("cells") == 1).select(F.inline("cells")).groupBy(*CUBE).agg(F.count(F.lit(1)).alias(name))
         sums = sums.unionByName(once, allowMissingColumns=True)
-        several = cells.filter(F.size("cells") > 1).select(key, F.inline("cells"))
-        counts.append(several.cube(*CUBE).agg(_level(), F.count_distinct(key).alias(name)))
+        # All cells of a basket or card lie in one task, which finds its subtotals; only counts leave it.
+        several = cells.filter(F.size("cells") > 1).repartition(parts, key).select(key, F.inline("cells"))
+        levels = several.select("*", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE) - 1))).alias("kept"))
+        subtotals = levels.select(key, "kept", *[F.when(_keeps(c), F.col(c)).alias(c) for c in CUBE]).distinct()
+        count = subtotals.groupBy("kept", *CUBE).agg(F.count(F.lit(1)).alias(name))
+        counts.append(count.select(_level(_keeps), *CUBE, name))
     measures = ["lines", "baskets", "units", "sales", "customers"]
     total = sums.cube(*CUBE).agg(_level(), *[F.sum(m).alias(m) for m in measures])
     for count in counts:
@@ -89,6 +94,11 @@ def sales_cube(lines: DataFrame, segments: DataFrame) -> DataFrame:
     return total.groupBy("level", *CUBE).agg(*zero.values()).filter(F.col("lines") > 0)
 
 
-def _level() -> Column:
+def _keeps(column: str) -> Column:
+    """Whether the subtotal numbered ``kept`` keeps the column: each has a bit."""
+    return F.col("kept").bitwiseAND(F.lit(1 << CUBE.index(column))) != 0
+
+
+def _level(keeps=lambda column: F.grouping(column) == 0) -> Column:
     """The columns that a subtotal keeps."""
-    return F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]).alias("level")
+    return F.concat_ws(",", *[F.when(keeps(c), F.lit(c)) for c in CUBE]).alias("level")

@@ -105,3 +105,14 @@ def test_the_smallest_of_equally_good_controls(spark):
     rows = [(i, [float(x * (i + 1)) for x in (3, 5, 4, 8)], 20.0 * (i + 1)) for i in (4, 2, 7)] + [(1, [8.0, 1.0, 4.0, 3.0], 16.0)]
     found = stores.control_stores(spark.createDataFrame(rows, "store_nbr int, history array<double>, sales double"))
     assert {r.store_nbr: r.control_store for r in found.collect() if r.store_nbr > 1} == {2: 4, 4: 2, 7: 2}
+
+
+def test_cube_finds_the_subtotals_of_a_card_within_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "row_parts", lambda table, at_most: 37)
+    lines = spark.createDataFrame([(1, 43282, 1, 5, 7, 1, decimal.Decimal(2)), (2, 43282, 2, 5, 8, 1, decimal.Decimal(3))],
+                                  "line_seq long, date_serial int, store_nbr int, card long, txn long, qty int, tot_sales decimal(12,2)")
+    cube = summaries.sales_cube(lines, spark.createDataFrame([(5, "A", "B")], "card long, lifestage string, tier string"))
+    assert {r.level: r.customers for r in cube.collect() if r.store_nbr is None} == dict.fromkeys(
+        ["", "month", "lifestage", "tier", "month,lifestage", "month,tier", "lifestage,tier", "month,lifestage,tier"], 1)
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert all(any(f"RepartitionByExpression [{key}#" in x and ", 37" in x for x in plan.splitlines()) for key in ("txn", "card"))
