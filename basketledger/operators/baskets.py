@@ -25,14 +25,18 @@ def _branded(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("brand").isNotNull())
 
 
-def basket_breadth(enriched: DataFrame) -> DataFrame:
+def basket_breadth(enriched: DataFrame, sets: DataFrame | None = None) -> DataFrame:
     """Number of baskets holding 0, 1, 2, ... distinct brands.
 
     Most baskets are short, so lines are dealt out before they are grouped. A long basket is dealt by its brands.
+    If the lines' :func:`item_baskets` are stored already, pass them as ``sets``, and no line is moved.
     """
-    parts = row_parts(enriched)
-    brands = enriched.select("txn", "brand").repartition(parts, "txn", "brand").distinct()
-    per_basket = brands.repartition(parts, "txn").groupBy("txn").agg(F.count("brand").alias("brands"))
+    if sets is not None:
+        per_basket = sets.select(F.size("items").cast("long").alias("brands"))
+    else:
+        parts = row_parts(enriched)
+        brands = enriched.select("txn", "brand").repartition(parts, "txn", "brand").distinct()
+        per_basket = brands.repartition(parts, "txn").groupBy("txn").agg(F.count("brand").alias("brands"))
     return per_basket.groupBy("brands").agg(F.count(F.lit(1)).alias("baskets"))
 
 
@@ -68,12 +72,12 @@ def ordered_pair_counts(enriched: DataFrame, piece_lines: int = PIECE_LINES) ->
     """
     piece = F.floor(F.col("line_seq") / F.lit(piece_lines)).alias("piece")
     lines = _branded(enriched).select("txn", "line_seq", "brand", piece).repartition("txn", "piece")
-    # The distinct brands, the join and the window reuse the partitioning by (txn, piece).
-    brands = lines.select("txn", "piece", F.col("brand").alias("earlier")).distinct()
+    # Both windows reuse the partitioning by (txn, piece), so each line is moved once.
+    brands = F.collect_set("brand").over(Window.partitionBy("txn", "piece"))
     before = F.sum((F.col("brand") == F.col("earlier")).cast("long")).over(
         Window.partitionBy("txn", "piece", "earlier").orderBy("line_seq").rowsBetween(Window.unboundedPreceding, -1)
     )
-    inside = lines.join(brands, ["txn", "piece"]).select(
+    inside = lines.withColumn("brands", brands).withColumn("earlier", F.explode("brands")).select(
         F.col("earlier").alias("brand1"), F.col("brand").alias("brand2"), before.alias("n")
     )
     # Only baskets that lie in several pieces have pairs across them.
@@ -84,11 +88,11 @@ def ordered_pair_counts(enriched: DataFrame, piece_lines: int = PIECE_LINES) ->
         .withColumn("several", F.min("piece").over(basket) < F.max("piece").over(basket))
         .filter("several")
     )
-    kinds = counts.select("txn", F.col("brand").alias("earlier")).distinct()
+    kinds = F.collect_set("brand").over(basket)
     earlier_lines = F.sum(F.when(F.col("brand") == F.col("earlier"), F.col("n_b")).otherwise(F.lit(0))).over(
         Window.partitionBy("txn", "earlier").orderBy("piece").rangeBetween(Window.unboundedPreceding, -1)
     )
-    across = counts.join(kinds, "txn").select(
+    across = counts.withColumn("brands", kinds).withColumn("earlier", F.explode("brands")).select(
         F.col("earlier").alias("brand1"),
         F.col("brand").alias("brand2"),
         (F.col("n_b") * F.coalesce(earlier_lines, F.lit(0))).alias("n"),
@@ -117,7 +121,7 @@ def brand_pairs(enriched: DataFrame, k: int = 5) -> DataFrame:
     return top_k(counts, k, F.col("pair_count").desc(), F.col("brand1").asc(), F.col("brand2").asc())
 
 
-def brand_pairs_unordered(enriched: DataFrame) -> DataFrame:
+def brand_pairs_unordered(enriched: DataFrame, sets: DataFrame | None = None) -> DataFrame:
     """Pairs of different brands bought together, once per basket, with support among baskets.
 
     Each basket's brand set is collected with a map-side partial aggregate, so even a basket with
@@ -126,8 +130,11 @@ def brand_pairs_unordered(enriched: DataFrame) -> DataFrame:
     also emits one marker pair of NULLs (brands are never NULL here), whose count is the number
     of baskets: the denominator comes out of the same aggregation, and a window over the
     aggregated pairs (bounded by the brand catalogue squared) hands it to every row.
+    If the lines' :func:`item_baskets` are stored already, pass them as ``sets``, and no line is moved.
     """
-    sets = _branded(enriched).groupBy("txn").agg(F.array_sort(F.collect_set("brand")).alias("items"))
+    if sets is None:
+        sets = item_baskets(_branded(enriched))
+    sets = sets.filter(F.size("items") > 0).select(F.array_sort("items").alias("items"))
     items = F.col("items")
     pairs = F.flatten(
         F.transform(

@@ -415,7 +415,9 @@ def retail_analysis_job(
         clean = clean_job.result()
         csv_job.result()
     target = land(baskets.item_baskets(enr, segments.is_target()), f"{out_dir}/target_baskets")
-    everyone = land(baskets.item_baskets(enr), f"{out_dir}/all_baskets")
+    # Brands need no segment. The feed keeps a basket's lines together, so they shrink before they are moved.
+    sold = retail.branded_lines(lines)
+    everyone = land(baskets.item_baskets(sold), f"{out_dir}/all_baskets")
     market_sets = land(baskets.frequent_itemsets(everyone, MARKET_SET_SUPPORT), f"{out_dir}/market_itemsets")
     results = {
         "daily_transactions": retail.daily_transactions(clean),
@@ -434,9 +436,9 @@ def retail_analysis_job(
         "segment_top_brands": segments.segment_top_brands(enr),
         "brand_affinity": segments.brand_affinity(enr),
         "brand_shares": segments.brand_shares(enr),
-        "basket_breadth": baskets.basket_breadth(enr),
-        "brand_pairs": baskets.brand_pairs(enr),
-        "brand_pairs_unordered": baskets.brand_pairs_unordered(enr),
+        "basket_breadth": baskets.basket_breadth(sold, everyone),
+        "brand_pairs": baskets.brand_pairs(sold),
+        "brand_pairs_unordered": baskets.brand_pairs_unordered(sold, everyone),
         "segment_itemsets": baskets.frequent_itemsets(target, SEGMENT_SET_SUPPORT),
         "segment_rules": baskets.top_rules(
             baskets.association_rules(baskets.frequent_itemsets(target, SEGMENT_RULE_SUPPORT)),

@@ -176,3 +176,17 @@ def test_breadth_groups_lines_within_small_partitions(spark, monkeypatch):
     breadth = baskets.basket_breadth(lines)
     assert {tuple(r) for r in breadth.collect()} == {(0, 1), (1, 1), (2, 1)}
     assert "RepartitionByExpression [txn#" in (plan := breadth._jdf.queryExecution().optimizedPlan().toString()) and ", 37" in plan
+
+
+def test_stored_sets_give_the_same_without_moving_lines(spark):
+    lines = spark.createDataFrame([(1, "A"), (1, "B"), (1, "A"), (2, None), (3, "A"), (3, None)], "txn long, brand string")
+    sets = baskets.item_baskets(lines).localCheckpoint()
+    for measure in (baskets.basket_breadth, baskets.brand_pairs_unordered):
+        assert sorted(measure(lines, sets).collect()) == sorted(measure(lines).collect())
+        assert "txn" not in measure(lines, sets)._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+
+
+def test_ordered_pairs_move_each_line_once(spark):
+    lines = spark.range(10).selectExpr("id AS line_seq", "id % 3 AS txn", "string(id % 4) AS brand")
+    plan = baskets.ordered_pair_counts(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("RepartitionByExpression") == 2
