@@ -169,6 +169,28 @@ def test_unusual_rows_are_read_too():
         assert list(workbook.sheet_rows(_sheet(USUAL + row))) == [*USUAL_CELLS, (3, cells)]
 
 
+def test_plain_numbers_are_typed_while_decoding(spark, scratch, monkeypatch):
+    # Made-up cells: plain numbers, numbers written in other ways, a text and a too large number.
+    header = ["merchant_id", "contract_number", "date_payment", "payment"]
+    schema = "merchant_id bigint, contract_number bigint, date_payment date, payment int"
+    rows = [[1, 7, 43101, 50], [2, "5.0", None, -3], [3, "1e2", 43102, "abc"], [4, None, 43103, 4000000000]]
+    monkeypatch.setitem(globals(), "SHARED", [*header, "5.0", "1e2", "abc"])
+    with open(os.path.join(scratch, "a.xlsx"), "wb") as fh:
+        fh.write(_workbook([header, *rows]))
+    declared = spark.createDataFrame([], schema).schema
+    cells = workbook.workbook_cells(spark, scratch, declared).collect()
+    assert [(r.merchant_id, r._number_merchant_id, r.contract_number, r._number_contract_number) for r in cells] == [
+        (None, 1, "7", None), (None, 2, "5.0", None), (None, 3, "1e2", None), (None, 4, None, None)
+    ]
+    typed = workbook.typed_workbook_rows(spark, scratch, declared).collect()
+    assert [(*r[2:6], [tuple(b) for b in r.bad]) for r in typed] == [
+        (1, 7, dt.date(2018, 1, 1), 50, []),
+        (2, 5, None, -3, []),
+        (3, 100, dt.date(2018, 1, 2), None, [("payment", "abc")]),
+        (4, None, dt.date(2018, 1, 3), None, [("payment", "4000000000")]),
+    ]
+
+
 def test_import_loses_no_row(spark, scratch):
     # Made-up faults: an amount between two cents, and a workbook without a qty column.
     sound = [1, 43282, 5, 1000, 7, 3, "Kettle 175g", 2, 4.2000000000000002]
