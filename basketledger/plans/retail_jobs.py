@@ -18,7 +18,7 @@ from basketledger.session import run_dir
 from basketledger.sources.csv import read_csv, write_csv
 from basketledger.sources.schemas import BASKET_LINES, ENRICHED_LINES
 from basketledger.sources.tables import land, read_table
-from basketledger.sources.workbook import data_rows, incomplete_headers, split_typed, typed_workbook_rows
+from basketledger.sources.workbook import data_rows, incomplete_headers, rejected_rows, split_typed, typed_workbook_rows
 
 # Minimum supports of the basket mining: target-segment sets, target-segment rules, all baskets.
 SEGMENT_SET_SUPPORT = 0.001
@@ -75,10 +75,9 @@ def import_till_workbooks(spark: SparkSession, workbooks: str, out_dir: str | No
     out_dir = out_dir or run_dir(spark, "till_workbooks")
     typed = land(typed_workbook_rows(spark, workbooks, BASKET_LINES), f"{out_dir}/typed_lines")
     land(split_typed(typed, BASKET_LINES)[0], f"{out_dir}/basket_lines")
-    land(data_rows(typed).filter(F.size("bad") > 0), f"{out_dir}/rejected_lines")
+    land(rejected_rows(typed), f"{out_dir}/rejected_lines")
     land(incomplete_headers(typed), f"{out_dir}/incomplete_headers")
-    rejected = F.when(F.size("bad") > 0, F.array_join("bad.column_name", ","))
-    return data_rows(typed).select(*BASKET_LINES.names, rejected.alias("rejected"))
+    return data_rows(typed).select(*BASKET_LINES.names, "rejected")
 
 
 def clean_transactions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

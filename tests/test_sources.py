@@ -14,6 +14,7 @@ from basketledger.sources import csv
 from basketledger.sources.csv import read_csv, write_csv
 from basketledger.sources.schemas import BASKET_LINES, ENRICHED_LINES
 from basketledger.sources import workbook
+from basketledger.sources.tables import land
 from basketledger.sources.workbook import read_workbooks
 
 # Product names are made up to exercise quoting: commas, quotes, double and trailing spaces,
@@ -215,3 +216,16 @@ def test_import_loses_no_row(spark, scratch):
     assert {(r.line_seq, r.bad[0].cell) for r in landed["rejected_lines"].collect()} == {(2, "4.204"), (3, None)}
     headers = {(r.source_file[-6:], *r.missing_columns) for r in landed["incomplete_headers"].collect()}
     assert headers == {("b.xlsx", "qty"), ("c.xlsx", "qty")}
+    assert landed["rejected_lines"].columns == ["source_file", "source_row", *HEADER, "bad"]
+
+
+def test_rejected_rows_are_sought_by_a_pushed_filter(spark, scratch):
+    # Made-up workbook with one sound row and one with a text for a number.
+    sound = [1, 43282, 5, 1000, 7, 3, "Kettle 175g", 2, 4.2]
+    with open(os.path.join(scratch, "a.xlsx"), "wb") as fh:
+        fh.write(_workbook([HEADER, sound, [2, *sound[1:7], "abc", None]]))
+    typed = land(workbook.typed_workbook_rows(spark, scratch, BASKET_LINES), os.path.join(scratch, "typed"))
+    assert [(r.line_seq, r.rejected) for r in typed.orderBy("line_seq").collect()] == [(1, None), (2, "qty")]
+    rejected = workbook.rejected_rows(typed)
+    assert [r.line_seq for r in rejected.collect()] == [2]
+    assert "IsNotNull(rejected)" in rejected._jdf.queryExecution().toString().split("PushedFilters: ")[1]
