Brand aliases: count the brand words once before they are compared

Symptom: brand_alias_proposals took far more CPU time than counting brand words does, and read the till lines twice.
Evidence: The few word counts are joined with themselves. Spark computed them once for each side and also checked the null conditions of the join on every line, which cut each product name into letters several times.
Fix: The word counts are written to a table first, and the join reads that table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 877 -> 169 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5291 -> 823 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.37 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 923 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -192,7 +192,10 @@ def brand_switching(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_alias_proposals(spark: SparkSession, folder: str) -> DataFrame:
-    return brands.brand_alias_proposals(brand_counts_raw(spark, folder))
+    """Brand words that look like short forms of others. Their counts are landed first: they are joined with
+    themselves, and the conditions of that join would be checked on every till line."""
+    counts = land(brand_counts_raw(spark, folder), f"{run_dir(spark, 'brand_alias_proposals')}/brand_counts")
+    return brands.brand_alias_proposals(counts)
 
 
 def pack_size_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,3 +42,15 @@ def test_scan_reads_only_needed_columns(spark, folder):
 def test_enrichment_salts_hot_cards(spark, folder):
     text = plan(retail_jobs.enriched(spark, folder))
     assert "xxhash64" in text
+
+
+def test_brand_aliases_parse_each_name_once(spark, folder):
+    assert "prod_name" not in plan(retail_jobs.brand_alias_proposals(spark, folder))
+
+
+def test_brand_aliases_of_odd_names(spark, scratch):
+    # Made-up names: missing, blank, a salsa, one word in two spellings and a line that comes twice.
+    names = [None, "  ", "GrnWves 90g", "GRNWVES 90g", "GrainWaves 90g", "GrainWaves 90g", "Gr Salsa 90g", "Red 90g"]
+    lines = spark.createDataFrame([(1, n) for n in names], "line_seq long, prod_name string")
+    lines.write.parquet(os.path.join(scratch, "basket_lines.parquet"))
+    assert [tuple(r) for r in retail_jobs.brand_alias_proposals(spark, scratch).collect()] == [("grnwves", "grainwaves", 2, 2)]
